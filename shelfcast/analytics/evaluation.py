@@ -46,7 +46,10 @@ def metrics_by_group(
 ) -> DataFrame:
     """All metrics for each group without a null key, or for the whole table if `groups` is empty."""
     [metrics] = _metrics(actual, [predicted], history, panel)
-    return scored.dropna(subset=[*groups, actual, predicted]).groupBy(*groups).agg(*named(metrics))
+    if not groups:
+        return scored.agg(*named(metrics))
+    # Filtering on the prediction beforehand would make Spark evaluate an unsaved model twice.
+    return scored.dropna(subset=list(groups)).groupBy(*groups).agg(*named(metrics)).where("n_observations > 0")
 
 
 def metrics_by_time_period(

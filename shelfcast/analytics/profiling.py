@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.columns import SALES, Panel, require_columns
+from shelfcast.columns import SALES, STOCK, Panel, require_columns
 from shelfcast.functions.calendar import HOURS_PER_DAY, hours_between
 from shelfcast.functions.values import is_finite, named, quoted
 from shelfcast.operators.cleaning import without_nan
@@ -33,9 +33,10 @@ def data_summary(train: DataFrame, evaluation: DataFrame, panel: Panel = SALES)
 
     Stock status may be a vector or a single flag. `stockout_hours` counts out slots, whereas
     `stockout_rate_percent` is the share of rows that have any. Rows that differ only in a list
-    column are duplicates.
+    column are duplicates. A table without a city or stock column has no cities or stockouts.
     """
-    rows, amount = without_nan(train), F.col(panel.target)
+    absent = {name: F.lit(None).cast("int") for name in ("city_id", STOCK) if name not in train.columns}
+    rows, amount = without_nan(train).withColumns(absent), F.col(panel.target)
     comparable = [field.name for field in rows.schema if not isinstance(field.dataType, T.ArrayType)]
     median, distinct_rows, eval_rows = run_together(
         train.sparkSession,

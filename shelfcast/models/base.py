@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
-from typing import Any, ClassVar, Self
+from functools import partial
+from typing import Any, ClassVar, Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SALES, Panel, require_columns
-from shelfcast.functions.accuracy import r_squared
-from shelfcast.functions.values import nan_to_null
+from shelfcast.functions.accuracy import accuracy_metrics, r_squared
+from shelfcast.functions.values import named, nan_to_null
 from shelfcast.models.preprocessing import Preprocessor, feature_columns
 from shelfcast.operators.cleaning import with_target
 from shelfcast.sources import files
@@ -22,6 +24,7 @@ from shelfcast.sources import files
 log = logging.getLogger(__name__)
 
 Settings = Mapping[str, Any]
+T = TypeVar("T")
 
 _DESCRIPTION = "model.json"
 _CLASSES: dict[str, type[Forecaster]] = {}
@@ -32,7 +35,7 @@ class NotFittedError(RuntimeError):
 
 
 class TrainingSet:
-    """Training rows that have a target, checked once. Models fitted on it share their preprocessing."""
+    """Training rows that have a target, checked once. Models fitted on it share what work they can."""
 
     def __init__(self, rows: DataFrame, panel: Panel = SALES):
         require_columns(rows, [panel.target])
@@ -42,16 +45,16 @@ class TrainingSet:
         if self.n_rows < total:
             log.warning("%d of %d training rows have a missing target and are left out", total - self.n_rows, total)
         self.rows = with_target(rows, panel)
-        self.panel = panel
-        self._preprocessors: dict[tuple, Preprocessor] = {}
-        self._lock = threading.Lock()
+        self._results: dict[str, Any] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
-    def preprocessor(self, fill_missing: bool, scaling: str | None) -> Preprocessor:
-        with self._lock:
-            if (fill_missing, scaling) not in self._preprocessors:
-                columns = feature_columns(self.rows, self.panel)
-                self._preprocessors[fill_missing, scaling] = Preprocessor.fit(self.rows, columns, fill_missing, scaling)
-            return self._preprocessors[fill_missing, scaling]
+    def shared(self, description: Any, compute: Callable[[], T]) -> T:
+        """The result of `compute`, worked out once for all models that describe it alike, in any thread."""
+        key = json.dumps(description, sort_keys=True)
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
 
 
 class Forecaster(ABC):
@@ -89,6 +92,16 @@ class Forecaster(ABC):
         self._require_fitted()
         return self._score(rows, column).withColumn(column, F.greatest(F.col(column), F.lit(0.0)))
 
+    def training_scores(self, train: TrainingSet) -> dict[str, Any]:
+        """The accuracy metrics on the rows that the model was fitted on, and `r2` of the unfloored fit."""
+
+        def score() -> dict[str, Any]:
+            actual, fitted = F.col(self.panel.target), F.col("_fitted")
+            scores = accuracy_metrics(actual, F.greatest(fitted, F.lit(0.0))) | {"r2": r_squared(actual, fitted)}
+            return self._score(train.rows, "_fitted").agg(*named(scores)).first().asDict()
+
+        return train.shared(["scores", self.name, self.settings], score)
+
     def feature_importance(self) -> dict[str, float]:
         """How much each feature matters; empty for models that have no features."""
         self._require_fitted()
@@ -134,16 +147,18 @@ class GlobalForecaster(Forecaster):
 
     preprocessor: Preprocessor
 
+    @property
+    def _preprocessing(self) -> Settings:
+        return {name: self.settings[name] for name in ("fill_missing", "scaling")}
+
     def _fit(self, train: TrainingSet) -> dict[str, Any]:
-        self.preprocessor = train.preprocessor(self.settings["fill_missing"], self.settings["scaling"])
-        self._fit_inputs(train)
-        fit = r_squared(F.col(self.panel.target), F.col("_fitted"))
-        train_r2 = self._score(train.rows, "_fitted").agg(fit).first()[0]
-        return {"n_features": len(self.preprocessor.features), "train_r2": train_r2}
+        fit = partial(Preprocessor.fit, train.rows, feature_columns(train.rows, self.panel), **self._preprocessing)
+        self.preprocessor = train.shared(["preprocessor", self._preprocessing], fit)
+        return {"n_features": len(self.preprocessor.features), "train_r2": self._fit_inputs(train)}
 
     @abstractmethod
-    def _fit_inputs(self, train: TrainingSet) -> None:
-        """Fit on the inputs that `self.preprocessor` gives."""
+    def _fit_inputs(self, train: TrainingSet) -> float | None:
+        """Fit on the preprocessor's inputs, and return the unfloored fit's R²; None for a constant target."""
 
     def _save_state(self, path: str) -> None:
         self.preprocessor.save(self._spark, f"{path}/features.json")

@@ -13,7 +13,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import array_literal
+from shelfcast.functions.values import double_sql
 from shelfcast.models.base import GlobalForecaster, TrainingSet
 from shelfcast.sources import files
 
@@ -62,14 +62,15 @@ class LinearForecaster(GlobalForecaster):
             total = total + (value - feature.center) * (self._weights[feature.name] / feature.scale)
         return F.greatest(total, F.lit(0.0))
 
-    def _fit_inputs(self, train: TrainingSet) -> None:
+    def _fit_inputs(self, train: TrainingSet) -> float | None:
         target = self.panel.target
         mean, deviation = train.rows.agg(F.avg(target), F.stddev_pop(target)).first()
         self._weights, self._intercept = dict.fromkeys(self.preprocessor.names, 0.0), mean
         varying = [feature.name for feature in self.preprocessor.features if not feature.is_constant]
         if not varying or deviation == 0:
-            return
-        vector = array_to_vector(self.preprocessor.input_array(train.rows.schema, varying))
+            return 0.0 if deviation else None
+        vector = array_to_vector(self.preprocessor.input_array(train.rows, varying))
+        features = vector.alias("features", metadata={"ml_attr": {"num_attrs": len(varying)}})
         absolute, squared = self._penalties(train.n_rows)
         # MLlib solves for a standardised target, which divides the squared penalty by its deviation.
         strength = absolute + squared * deviation
@@ -81,9 +82,10 @@ class LinearForecaster(GlobalForecaster):
             maxIter=self.settings.get("max_iter", 1000),
             tol=1e-12,
         )
-        fitted = solver.fit(train.rows.select(F.col(target).alias("label"), vector.alias("features")))
+        fitted = solver.fit(train.rows.select(F.col(target).alias("label"), features))
         self._weights.update(zip(varying, fitted.coefficients.toArray().tolist()))
         self._intercept = fitted.intercept
+        return fitted.summary.r2
 
     def _penalties(self, n_rows: int) -> tuple[float, float]:
         """The weights of A and of Q / 2 beside half the mean squared error."""
@@ -96,12 +98,9 @@ class LinearForecaster(GlobalForecaster):
         return alpha * l1_ratio, alpha * (1 - l1_ratio)
 
     def _score(self, rows: DataFrame, column: str) -> DataFrame:
-        used = {name: weight for name, weight in self._weights.items() if weight}
-        if not used:
-            return rows.withColumn(column, F.lit(self._intercept))
-        inputs = self.preprocessor.input_array(rows.schema, list(used))
-        terms = F.zip_with(inputs, array_literal(used.values(), "double"), lambda value, weight: value * weight)
-        return rows.withColumn(column, F.aggregate(terms, F.lit(self._intercept), lambda total, term: total + term))
+        inputs = self.preprocessor.inputs_sql(rows)
+        terms = [f"{double_sql(weight)} * {inputs[name]}" for name, weight in self._weights.items() if weight]
+        return rows.withColumn(column, F.expr(" + ".join([double_sql(self._intercept), *terms])))
 
     def _save_state(self, path: str) -> None:
         super()._save_state(path)

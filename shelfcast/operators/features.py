@@ -173,7 +173,10 @@ def leak_free_features(
     )
     mean = F.try_divide(F.sum("sales"), F.sum("n"))
     means = {key: f"{key.removesuffix('_id')}_avg_sales" for key in panel.keys}
-    entities = _per_key_tables(series, {key: series.groupBy(key).agg(mean.alias(name)) for key, name in means.items()})
+    entities = _per_key_tables(
+        splits.evaluation.select(*panel.keys).union(series.select(*panel.keys)),
+        {key: series.groupBy(key).agg(mean.alias(name)) for key, name in means.items()},
+    )
     elapsed = hours_between(series.agg(F.min("first")).scalar(), time)
 
     def with_history(part: DataFrame, window: WindowSpec) -> DataFrame:
@@ -256,7 +259,7 @@ def _entity_tables(shelves: DataFrame) -> list[LookupTable]:
 
 
 def _per_key_tables(series: DataFrame, tables: dict[str, DataFrame]) -> list[LookupTable]:
-    """Lookups for tables that are each keyed by one part of the series key.
+    """Lookups for tables that are each keyed by one part of the series key; `series` lists all series to serve.
 
     If any is too large to broadcast, they are first combined per series. The rows are then shuffled
     once, by the key that their window needs anyway, rather than once per table.

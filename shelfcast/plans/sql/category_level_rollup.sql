@@ -8,7 +8,8 @@ counted AS (
     FROM vectors
 )
 SELECT
-    (4 - bit_count(grouping(management_group_id, first_category_id, second_category_id, third_category_id)))::INT AS depth,
+    (4 - bit_count(grouping(management_group_id, first_category_id, second_category_id, third_category_id)))::INT
+        AS depth,
     management_group_id, first_category_id, second_category_id, third_category_id,
     count(*) AS n_rows,
     coalesce(sum(sale_amount), 0) AS total_sales,

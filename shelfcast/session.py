@@ -13,6 +13,7 @@ T = TypeVar("T")
 
 GROUP_ROWS = "spark.shelfcast.groupRows"
 BROADCAST_BYTES = "spark.shelfcast.broadcastBytes"
+_LONGEST_METHOD = "spark.sql.codegen.hugeMethodLimit"
 
 
 def build_session(app_name: str = "shelfcast", settings: dict[str, str] | None = None) -> SparkSession:
@@ -31,6 +32,16 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split up generated methods that the JVM would refuse to compile, unless already chosen.
+
+    An expression for each of 70 features passes HotSpot's limit of 8,000 bytes, and then runs two to three
+    times slower. Plans are lazy, so the setting has to stay on the session. It changes no result.
+    """
+    if spark.conf.get(_LONGEST_METHOD, None) is None:
+        spark.conf.set(_LONGEST_METHOD, "8000")
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -13,10 +13,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.session import BROADCAST_BYTES, GROUP_ROWS
 from shelfcast.sources.schemas import HOURLY, POSTINGS, TABLES
+from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import from_records
 
 MONDAY = datetime.datetime(2025, 3, 17)
@@ -58,10 +63,22 @@ def hourly(spark: SparkSession, *series: list) -> DataFrame:
     return from_records(spark, [record for records in series for record in records], HOURLY)
 
 
+def write_table(path: Path, records: Iterable[Mapping[str, Any]], schema: StructType) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), path)
+
+
 def column(rows: DataFrame, name: str, *order: str) -> list:
     return [row[name] for row in (rows.orderBy(*order) if order else rows).collect()]
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces, with small partitions left unmerged."""
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = column(checkpoint(rows.withColumn("task", F.spark_partition_id())).groupBy("task").count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -167,7 +168,10 @@ def approx_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float
     every_column = from_records(
         rows.sparkSession, ({"column_name": name} for name in columns), struct_of(column_name=TEXT, value=DOUBLE)
     )
-    quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75], int(2 / rank_error))
+    # A KLL sketch of size k misses a rank by more than 3 / k less than once in a hundred times. At four
+    # times that margin, the bound holds in practice.
+    sketch = F.kll_sketch_agg_double("value", math.ceil(12 / rank_error))
+    quartiles = F.when(F.count("value") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit([0.25, 0.5, 0.75])))
     return (
         values.unionByName(every_column)
         .groupBy("column_name")

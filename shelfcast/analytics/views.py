@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ID_COLUMNS, STOCK
 from shelfcast.functions.calendar import is_weekend, weekday_from_sunday
+from shelfcast.functions.stock import has_slots
 from shelfcast.functions.values import flag, named
 from shelfcast.functions.weighted import weighted_count, weighted_mean, weighted_stddev, weighted_sum
 from shelfcast.operators.reshape import explode_slots, unpivot_categories, with_slot_counts
@@ -93,7 +94,6 @@ def category_intelligence(postings: DataFrame, by_level: bool = False, allocate:
     promoted, regular = _mean_sales_where(F.col("discount") > 0), _mean_sales_where(F.col("discount") == 0)
     rainy, clear = _mean_sales_where(F.col("precpt") > 0), _mean_sales_where(F.col("precpt") == 0)
     figures = {
-        "stores_covered": F.count_distinct(F.when(slots > 0, F.col("store_id"))),
         "total_category_hours": F.sum(slots),
         "total_sales": weighted_sum(amount, slots),
         "avg_sales_per_hour": weighted_mean(amount, slots),
@@ -110,8 +110,12 @@ def category_intelligence(postings: DataFrame, by_level: bool = False, allocate:
         "avg_sales_holiday": _mean_sales_where(F.col("holiday_flag") == 1),
         "avg_sales_non_holiday": _mean_sales_where(F.col("holiday_flag") == 0),
     }
-    filed = unpivot_categories(with_slot_counts(postings, allocate))
-    return filed.groupBy(*category_grain(by_level)).agg(*named(figures)).where(F.col("total_category_hours") > 0)
+    grain = category_grain(by_level)
+    counted = postings.where(has_slots(postings.schema[STOCK].dataType))
+    categories = unpivot_categories(with_slot_counts(counted, allocate)).groupBy(*grain).agg(*named(figures))
+    # Within the same aggregate, the distinct count would shuffle every figure for every store.
+    reach = unpivot_categories(counted).groupBy(*grain).agg(F.count_distinct("store_id").alias("stores_covered"))
+    return categories.join(reach, grain, "left").select(*grain, "stores_covered", *figures)
 
 
 def business_rhythm(postings: DataFrame, exact_rates: bool = False, allocate: bool = False) -> DataFrame:

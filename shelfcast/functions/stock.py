@@ -15,6 +15,7 @@ from shelfcast.functions.calendar import HOURS_PER_DAY
 
 OUT, IN = 0, 1
 
+_WRAPPING = "[] "
 _STOCKED_DAY = "[" + " ".join("1" * HOURS_PER_DAY) + "]"
 
 
@@ -22,12 +23,18 @@ def slots(encoding: T.DataType) -> Column:
     """The slots as an array: of tokens for text, of the values themselves otherwise."""
     status = F.col(STOCK)
     if isinstance(encoding, T.StringType):
-        return F.array_remove(F.split(F.btrim(status, F.lit("[] ")), " "), "")
+        return F.array_remove(F.split(F.btrim(status, F.lit(_WRAPPING)), " "), "")
     if isinstance(encoding, T.ArrayType):
         return status
     return F.when(status.isNotNull(), F.array(status))
 
 
+def has_slots(encoding: T.DataType) -> Column:
+    if isinstance(encoding, T.StringType):
+        return F.btrim(F.col(STOCK), F.lit(_WRAPPING)) != ""
+    return F.array_size(slots(encoding)) > 0
+
+
 def slot_value(encoding: T.DataType, state: int) -> Column:
     """What an element of `slots` equals when it is in the given state."""
     return F.lit(str(state) if isinstance(encoding, T.StringType) else state)

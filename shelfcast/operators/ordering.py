@@ -21,13 +21,16 @@ def highest_first(rows: DataFrame, measure: str, ties: Sequence[str] = ()) -> Da
     return rows.orderBy(F.desc_nulls_first(measure), *(F.asc_nulls_last(name) for name in ties))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, partitions: int | None = None) -> DataFrame:
     """Add each row's position, from 0, in the given order. Ties take consecutive positions.
 
     The sort is range-partitioned, and only the partitions' row counts are collected. The source
-    partition is the last sort key, which lets a long run of ties span several ranges.
+    partition is the last sort key, which lets a long run of ties span several ranges. Spark sizes
+    the ranges by their bytes unless a number of `partitions` is given.
     """
-    ordered = rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source")
+    keys, tagged = [*order, "_source"], rows.withColumn("_source", F.spark_partition_id())
+    ranged = tagged.repartitionByRange(partitions, *keys) if partitions else tagged.repartitionByRange(*keys)
+    ordered = ranged.sortWithinPartitions(*keys)
     pinned = checkpoint(ordered.withColumn("_id", F.monotonically_increasing_id()).drop("_source"))
     partition = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(pinned.groupBy(partition).count().collect())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SALES, Panel
 from shelfcast.operators.lookup import LookupTable, lookup
 from shelfcast.operators.ordering import number_rows
-from shelfcast.session import group_rows
+from shelfcast.session import group_rows, tasks_for
 
 
 def over_series(
@@ -29,17 +29,28 @@ def over_series(
     `collapse` merges the rows of a series that share a time, before the window sees them. For
     ordinary series it runs within the window's own shuffle.
     """
-    block_rows = max(group_rows(rows.sparkSession), lookback)
-    ordinary, overlong = _split_by_length(rows, panel, block_rows)
-    if collapse:
-        ordinary = collapse(ordinary.repartition(*panel.keys))
-    result = step(ordinary, Window.partitionBy(*panel.keys).orderBy(*panel.order))
-    if overlong is None:
-        return result
-    blocks = _overlapping_blocks(collapse(overlong) if collapse else overlong, panel, block_rows, lookback)
-    stepped = step(blocks, Window.partitionBy(*panel.keys, "_block").orderBy("_position"))
-    own_rows = stepped.where(F.col("_block") == F.col("_own_block"))
-    return result.unionByName(own_rows.drop("_position", "_own_block", "_block"))
+    spark, keys = rows.sparkSession, list(panel.keys)
+    block_rows = max(group_rows(spark), lookback)
+    lengths = rows.groupBy(*keys).agg(F.count("*").alias("_length"))
+    overlong = LookupTable(lengths.where(F.col("_length") > block_rows), keys)
+
+    def whole(series: DataFrame) -> DataFrame:
+        gathered = collapse(series.repartition(*keys)) if collapse else series
+        return step(gathered, Window.partitionBy(*keys).orderBy(*panel.order))
+
+    def in_blocks(series: DataFrame) -> DataFrame:
+        # Copies compress to nearly nothing, so tasks sized by bytes would gather them all again.
+        tasks = tasks_for(spark, overlong.frame.agg(F.sum("_length")).first()[0])
+        numbered = number_rows(collapse(series) if collapse else series, [*keys, *panel.order], "_position", tasks)
+        blocks = _overlapping_blocks(numbered, block_rows, lookback).repartition(tasks, *keys, "_block")
+        stepped = step(blocks, Window.partitionBy(*keys, "_block").orderBy("_position"))
+        return stepped.where(F.col("_block") == F.col("_own_block")).drop("_position", "_own_block", "_block")
+
+    if overlong.n_rows == 0:
+        return whole(rows)
+    marked, is_ordinary = overlong.attach(rows), F.col("_length").isNull()
+    ordinary, rest = (marked.where(condition).drop("_length") for condition in (is_ordinary, ~is_ordinary))
+    return whole(ordinary).unionByName(in_blocks(rest))
 
 
 def with_row_index(rows: DataFrame, name: str, panel: Panel = SALES) -> DataFrame:
@@ -49,21 +60,9 @@ def with_row_index(rows: DataFrame, name: str, panel: Panel = SALES) -> DataFram
     return lookup(numbered, starts, panel.keys).withColumn(name, F.col(name) - F.col("_start")).drop("_start")
 
 
-def _split_by_length(rows: DataFrame, panel: Panel, limit: int) -> tuple[DataFrame, DataFrame | None]:
-    lengths = rows.groupBy(*panel.keys).agg(F.count("*").alias("_length"))
-    overlong = LookupTable(lengths.where(F.col("_length") > limit), panel.keys)
-    if overlong.n_rows == 0:
-        return rows, None
-    marked = overlong.attach(rows)
-    is_ordinary = F.col("_length").isNull()
-    return marked.where(is_ordinary).drop("_length"), marked.where(~is_ordinary).drop("_length")
-
-
-def _overlapping_blocks(rows: DataFrame, panel: Panel, block_rows: int, lookback: int) -> DataFrame:
-    numbered = number_rows(rows, [*panel.keys, *panel.order], "_position")
+def _overlapping_blocks(numbered: DataFrame, block_rows: int, lookback: int) -> DataFrame:
+    """Each row in its own `_block`, and the last `lookback` rows of a block once more in the next."""
     own = F.col("_own_block")
     leads_next = F.col("_position") % block_rows >= block_rows - lookback
-    blocks = F.when(leads_next, F.array(own, own + 1)).otherwise(F.array(own))
-    return numbered.withColumn("_own_block", F.expr(f"_position DIV {block_rows}")).withColumn(
-        "_block", F.explode(blocks)
-    )
+    placed = numbered.withColumn("_own_block", F.expr(f"_position DIV {block_rows}"))
+    return placed.withColumn("_block", F.explode(F.when(leads_next, F.array(own, own + 1)).otherwise(F.array(own))))

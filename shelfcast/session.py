@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -27,6 +28,11 @@ def group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS, "20000"))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should share the rows of oversized groups: one per group's worth, up to a full shuffle."""
+    return min(math.ceil(n_rows / group_rows(spark)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is sent to every executor in place of a shuffle."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

@@ -20,6 +20,8 @@ from shelfcast.sources.tables import stream_files
 
 WRONG_FIELD_COUNT = "field_count"
 
+_QUOTED_FIELD = r'(?<![^,])"([^",]*)"(?![^,])'
+
 # What the plain text of a value looks like, for each type that a CSV column can be declared as.
 _INTEGER = r"[+-]?\d+"
 _PLAIN_TEXT = {
@@ -63,9 +65,9 @@ def parse_lines(lines: DataFrame, schema: T.StructType, strict: bool = False) ->
     `file_name` and `line_text`; `bad_fields` names the columns that failed, or is `[field_count]`.
     With `strict`, a date that cannot be read is an error.
     """
-    fields = _without_headers(lines).selectExpr(
-        "file_name", "line_text", r"""split(regexp_replace(line_text, '(?<![^,])"([^",]*)"(?![^,])', '$1'), ',') AS f"""
-    )
+    text = F.col("line_text")
+    unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "$1")).otherwise(text)
+    fields = _without_headers(lines).select("file_name", text, F.split(unquoted, ",").alias("f"))
     typed = fields.selectExpr(
         "*", *(f"{_value_sql(index, field.dataType)} AS {quoted(field.name)}" for index, field in enumerate(schema))
     )

@@ -6,7 +6,10 @@ Rows count only if their actual and prediction are neither null nor NaN. Functio
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
+from itertools import pairwise
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -36,6 +39,18 @@ def naive_errors(history: DataFrame, periods: Sequence[int], panel: Panel = SALE
     return dict(zip(periods, gaps.agg(*(F.avg(f"gap_{m}") for m in periods)).first()))
 
 
+def tail_errors(history: DataFrame, periods: Sequence[int], panel: Panel = SALES) -> dict[int, float | None]:
+    """For each period, the mean absolute step within that many last rows of the table in series order.
+
+    A far noisier scale than `naive_errors`, for matching scores that were recorded with it. It is NaN
+    for period 1, and None if the history is no longer than the period.
+    """
+    newest_first = observations(history, panel).orderBy(*map(F.desc, panel.columns))
+    amounts = [row[panel.target] for row in newest_first.take(max(periods) + 1)]
+    steps = [abs(later - earlier) for later, earlier in pairwise(amounts)]
+    return {m: fmean(steps[: m - 1] or [math.nan]) if len(amounts) > m else None for m in periods}
+
+
 def metrics_by_group(
     scored: DataFrame,
     groups: Sequence[str],
@@ -91,12 +106,13 @@ def seasonal_scaled_error(
     history: DataFrame,
     periods: Sequence[int] = (1, 24, 168),
     panel: Panel = SALES,
+    scale: Callable[[DataFrame, Sequence[int], Panel], dict[int, float | None]] = naive_errors,
 ) -> DataFrame:
     """Each model's MASE against repeating the value of each seasonal period ago.
 
     If no series is longer than a period, the naive forecast is the mean of all history instead.
     """
-    errors = naive_errors(history, periods, panel)
+    errors = scale(history, periods, panel)
     mean = None
     if None in errors.values():
         mean = observations(history, panel).agg(F.avg(panel.target)).first()[0]

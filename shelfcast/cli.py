@@ -17,9 +17,11 @@ from shelfcast.experiments.leaderboard import leaderboard
 from shelfcast.experiments.runner import EXPERIMENT_MODELS, FEATURE_SETS, compare_models, run_experiment
 from shelfcast.experiments.store import RunStore
 from shelfcast.models import load_model, model_names
+from shelfcast.operators.sampling import sample_fraction
 from shelfcast.plans import all_jobs
 from shelfcast.session import build_session
 from shelfcast.sources.database import import_postings
+from shelfcast.sources.scratch import materialize
 from shelfcast.sources.splits import Splits, read_parquet_and_csv_splits, read_parquet_splits
 
 
@@ -63,8 +65,12 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _splits(spark: SparkSession, args: argparse.Namespace) -> Splits:
     if args.daily:
-        return read_parquet_and_csv_splits(spark, args.train, args.eval, rejects_path=f"{args.output_dir}/rejected")
-    return read_parquet_splits(spark, args.train, args.eval)
+        splits = read_parquet_and_csv_splits(spark, args.train, args.eval, rejects_path=f"{args.output_dir}/rejected")
+    else:
+        splits = read_parquet_splits(spark, args.train, args.eval)
+    if args.sample_fraction is None:
+        return splits
+    return Splits(*(materialize(sample_fraction(rows, args.sample_fraction), "sample") for rows in splits))
 
 
 def _shared(args: argparse.Namespace) -> dict[str, Any]:
@@ -105,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--daily", action="store_true", help="the rows are days with stock vectors, not hours")
         sub.add_argument("--output-dir", required=True, help="where models and run records are kept")
         sub.add_argument("--name", help="what the runs' names start with")
+        sub.add_argument("--sample-fraction", type=float, help="use this share of the rows of both splits")
         sub.add_argument("--sample-size", type=int, help="train on this many randomly drawn rows")
         sub.add_argument("--features", choices=FEATURE_SETS, default="full")
         sub.add_argument("--feature-options", help="lags and windows of the feature set", **as_json)

@@ -1,18 +1,18 @@
 -- The daily training table described in one row, with the number of usable evaluation lines.
 WITH well_formed AS (
-    SELECT string_split(replace(line_text, '"', ''), ',') AS f
+    SELECT f
     FROM (
         SELECT
-            line_text,
-            '("(-?\d+)?"|-?\d+)?,' AS whole,
-            '("(-?\d+(\.\d+)?)?"|-?\d+(\.\d+)?)?,' AS fraction,
-            '("(\d{4}-\d\d-\d\d)?"|\d{4}-\d\d-\d\d)?,' AS iso_date,
-            '("\[ *(-?\d+( +-?\d+)*)? *\]"|\[ *(-?\d+( +-?\d+)*)? *\]|"")?,' AS flags
+            [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line_text, ',')] AS f,
+            '([+-]?\d+)?,' AS whole,
+            '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?,' AS fraction,
+            '(\d{4}-\d\d-\d\d)?,' AS iso_date,
+            '(\[ *([+-]?\d+( +[+-]?\d+)*)? *\])?,' AS flags
         FROM daily_eval_lines
         WHERE line_no > 1
     )
     WHERE regexp_full_match(
-        line_text || ',',
+        array_to_string(f, ',') || ',',
         concat(repeat(whole, 7), iso_date, fraction, whole, whole, flags, fraction, whole, whole, repeat(fraction, 4))
     ) AND (f[8] = '' OR try_cast(f[8] AS DATE) IS NOT NULL)
 ),

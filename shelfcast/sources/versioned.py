@@ -7,9 +7,10 @@ Clearing out superseded folders is left to the storage's retention rules.
 
 from __future__ import annotations
 
+import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,17 +20,20 @@ from pyspark.sql.types import StructType
 from shelfcast.sources import files
 from shelfcast.sources.tables import from_records
 
-_FOLDER_NAME = re.compile(r"(\d{12})-(whole|part)-[0-9a-f]+")
+_MERGE_EVERY = 8
+_FOLDER_NAME = re.compile(r"(\d{12})-since-(\d+)-[0-9a-f]+")
 
 
-class Version(NamedTuple):
+class _Version(NamedTuple):
+    """A finished write, which takes the place of the writes numbered `since` and later."""
+
     number: int
-    is_whole: bool
+    since: int
     path: str
 
 
 class VersionedTable:
-    """A table that is replaced as a whole, or appended to in numbered batches."""
+    """A table with a single writer, who replaces it as a whole or appends numbered batches."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
@@ -38,40 +42,35 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        self._write(rows, self.latest_number() + 1, "whole")
+        self._write(rows, self.latest_number() + 1, 0)
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add `rows` as batch `number`, unless that batch is stored already."""
         if number > self.latest_number():
-            self._write(rows, number, "part")
+            self._write(rows, number, number)
 
     def read(self) -> DataFrame:
         """The current content. Before the first write it is empty, which takes a declared schema."""
-        return self._scan(self._current_versions())
+        return self._scan(list(self._current_versions()))
 
     def latest_number(self) -> int:
         """The number of the last finished write, or -1."""
-        return next((version.number for version in self._newest_first()), -1)
+        return next((version.number for version in self._current_versions()), -1)
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, number: int, since: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:012d}-{kind}-{uuid.uuid4().hex}")
+        writer.parquet(f"{self.path}/{number:012d}-since-{since}-{uuid.uuid4().hex}")
 
-    def _newest_first(self):
+    def _current_versions(self) -> Iterator[_Version]:
+        """The writes that make up the table, newest first."""
+        replaced_from = math.inf
         for name in reversed(files.list_names(self.spark, self.path)):
-            match = _FOLDER_NAME.fullmatch(name)
-            if match and files.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                yield Version(int(match[1]), match[2] == "whole", f"{self.path}/{name}")
-
-    def _current_versions(self) -> list[Version]:
-        versions = []
-        for version in self._newest_first():
-            versions.append(version)
-            if version.is_whole:
-                break
-        return versions
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+            match, path = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
+            if match and int(match[1]) < replaced_from and files.exists(self.spark, f"{path}/_SUCCESS"):
+                replaced_from = int(match[2])
+                yield _Version(int(match[1]), replaced_from, path)
+
+    def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         if versions:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
             return reader.parquet(*(version.path for version in versions))
@@ -83,36 +82,35 @@ class VersionedTable:
 class KeyedTable(VersionedTable):
     """A table with one row per key, where a later batch's row takes the place of an earlier one.
 
-    A batch writes only its own rows. Every `compact_after` batches the table is written whole
-    instead, which bounds the number of versions of a key that a reader has to choose from.
+    A batch writes only its own rows, except that every 8th takes in the last 8 batches, every 64th the
+    last 64, and so on. Readers thus have few versions of a key to choose from, and old rows are seldom
+    written again.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
-        self.compact_after = compact_after
 
     def upsert(self, changes: DataFrame, number: int) -> None:
         """Store batch `number`, which has one row per changed key, unless it is stored already."""
-        versions = self._current_versions()
-        if versions and versions[0].number >= number:
+        if number <= self.latest_number():
             return
-        if len(versions) < self.compact_after:
-            self._write(changes, number, "part")
-        else:
-            self._write(self._newest_rows([changes, *(self._scan([v]) for v in versions)]), number, "whole")
+        span = 1
+        while (number + 1) % (span * _MERGE_EVERY) == 0:
+            span *= _MERGE_EVERY
+        since = number + 1 - span
+        merged = [version for version in self._current_versions() if version.number >= since]
+        self._write(self._laid_over(changes, merged), number, min([since, *(version.since for version in merged)]))
 
     def read(self) -> DataFrame:
-        versions = self._current_versions()
-        if len(versions) <= 1:
-            return self._scan(versions)
-        return self._newest_rows([self._scan([version]) for version in versions])
-
-    def _newest_rows(self, newest_first: Sequence[DataFrame]) -> DataFrame:
-        layers = newest_first[0].withColumn("_age", F.lit(0))
-        for age, layer in enumerate(newest_first[1:], start=1):
-            layers = layers.unionByName(layer.withColumn("_age", F.lit(age)))
+        versions = list(self._current_versions())
+        return self._laid_over(self._scan(versions[:1]), versions[1:])
+
+    def _laid_over(self, newest: DataFrame, older: Sequence[_Version]) -> DataFrame:
+        if not older:
+            return newest
+        layers = newest.withColumn("_age", F.lit(0))
+        for age, version in enumerate(older, start=1):
+            layers = layers.unionByName(self._scan([version]).withColumn("_age", F.lit(age)))
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         return layers.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.sources import files
 from shelfcast.sources.versioned import VersionedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -44,6 +45,9 @@ def maintain(
 
     The stream takes the files that are there and ends. With `every` (say "5 minutes") it keeps polling.
     """
+    progress = f"{output_dir}/progress"
+    if table.latest_number() >= 0 and not files.exists(stream.sparkSession, progress):
+        raise FileNotFoundError(f"{table.path} cannot be continued without the saved progress at {progress}")
 
     def write_once(batch: DataFrame, number: int) -> None:
         if number > table.latest_number():
@@ -55,7 +59,7 @@ def maintain(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once).trigger(**trigger)
     with _state_on_disk(stream.sparkSession):
-        return LiveTable(writer.option("checkpointLocation", f"{output_dir}/progress").start(), table)
+        return LiveTable(writer.option("checkpointLocation", progress).start(), table)
 
 
 @contextmanager

@@ -35,6 +35,14 @@ def test_a_period_longer_than_every_series_falls_back_on_the_mean(spark, two_usa
     assert column(errors, "naive_error", "seasonal_period") == [7, 2]
 
 
+def test_the_tail_scale_looks_only_at_the_end_of_the_table(spark, two_usable):
+    history = hourly(spark, series_rows([1.0, 2.0, 10.0, 7.0]))
+    errors = evaluation.seasonal_scaled_error(
+        two_usable, "y_true", ["pred_candidate"], history, periods=[1, 3, 4], scale=evaluation.tail_errors
+    )
+    assert column(errors, "naive_error", "seasonal_period") == pytest.approx([NAN, 5.5, 2], nan_ok=True)
+
+
 def test_without_history_the_scaled_error_is_unknown(spark, two_usable):
     errors = evaluation.seasonal_scaled_error(two_usable, "y_true", ["pred_candidate"], hourly(spark), periods=[1])
     assert errors.collect() == [("pred_candidate", 1, 1.5, None, None)]

@@ -150,13 +150,12 @@ def test_upserts_replace_by_key_ignore_replays_and_are_compacted(spark, tmp_path
     def batch(number):
         return spark.sql(f"SELECT explode(array({number}, NULL)) AS key, {number} AS value")
 
-    table = KeyedTable(spark, str(tmp_path), batch(0).schema, ["key"], compact_after=2)
-    for number in range(4):
+    table = KeyedTable(spark, str(tmp_path), batch(0).schema, ["key"])
+    for number in range(17):
         table.upsert(batch(number), number)
-    table.upsert(batch(99), 3)
-    assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, None: 3}
-    assert table.read().count() == 5
-    assert len({Path(name).parent for name in table.read().inputFiles()}) == 2
+    table.upsert(batch(99), 16)
+    assert table.read().orderBy("key").collect() == [(None, 16), *((number, number) for number in range(17))]
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):

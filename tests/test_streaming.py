@@ -92,3 +92,9 @@ def test_a_late_posting_clears_a_flag_in_a_running_stream(spark, tmp_path):
         assert "rocksdbSstFileSize" in live.query.lastProgress.stateOperators[0].customMetrics
     finally:
         live.query.stop()
+
+
+def test_a_table_without_its_progress_is_not_continued(spark, small_data, tmp_path):
+    VersionedTable(spark, str(tmp_path / "table")).append(spark.range(1), 0)
+    with pytest.raises(FileNotFoundError, match="saved progress"):
+        streams.stream_store_stockouts(spark, small_data, str(tmp_path))

@@ -39,7 +39,9 @@ class TrainingSet:
 
     def __init__(self, rows: DataFrame, panel: Panel = SALES):
         require_columns(rows, [panel.target])
-        total, self.n_rows = rows.agg(F.count("*"), F.count(nan_to_null(panel.target))).first()
+        target = nan_to_null(panel.target)
+        figures = rows.agg(F.count("*"), F.count(target), F.avg(target), F.stddev_pop(target)).first()
+        total, self.n_rows, self.target_mean, self.target_deviation = figures
         if self.n_rows == 0:
             raise ValueError("The training input is empty" if total == 0 else "No training row has a target")
         if self.n_rows < total:

@@ -63,9 +63,8 @@ class LinearForecaster(GlobalForecaster):
         return F.greatest(total, F.lit(0.0))
 
     def _fit_inputs(self, train: TrainingSet) -> float | None:
-        target = self.panel.target
-        mean, deviation = train.rows.agg(F.avg(target), F.stddev_pop(target)).first()
-        self._weights, self._intercept = dict.fromkeys(self.preprocessor.names, 0.0), mean
+        target, deviation = self.panel.target, train.target_deviation
+        self._weights, self._intercept = dict.fromkeys(self.preprocessor.names, 0.0), train.target_mean
         varying = [feature.name for feature in self.preprocessor.features if not feature.is_constant]
         if not varying or deviation == 0:
             return 0.0 if deviation else None

@@ -44,7 +44,7 @@ class LookupTable:
             return _join(rows, F.broadcast(self.frame), self.keys, self._has_null_key)
         heavy = self._heavy_keys(rows)
         if heavy.isEmpty():
-            return _join(rows, self.frame, self.keys, self._has_null_key)
+            return _join(rows, self.frame.hint("merge"), self.keys, self._has_null_key)
         return self._salted_join(rows, F.broadcast(heavy))
 
     def _heavy_keys(self, rows: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ class LookupTable:
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         left = _join(rows, heavy, self.keys, True).withColumn("_salt", one_salt).drop("_salts")
         right = _join(self.frame, heavy, self.keys, True).withColumn("_salt", every_salt).drop("_salts")
-        return _join(left, right, [*self.keys, "_salt"], self._has_null_key).drop("_salt")
+        return _join(left, right.hint("merge"), [*self.keys, "_salt"], self._has_null_key).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

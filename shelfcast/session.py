@@ -38,6 +38,13 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
+def megabytes_per_core(spark: SparkSession) -> int:
+    """The working memory that one running task can count on."""
+    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
+    total = sum(executor.totalOnHeapStorageMemory() for executor in executors)
+    return total // spark.sparkContext.defaultParallelism // 2**20
+
+
 def keep_generated_code_compilable(spark: SparkSession) -> None:
     """Have Spark split up generated methods that the JVM would refuse to compile, unless already chosen.
 

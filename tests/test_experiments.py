@@ -83,7 +83,8 @@ def test_a_stopped_comparison_resumes_with_only_the_missing_models(spark, plante
     assert len(finished) == 4
 
     board = compare().collect()
-    assert {row.model for row in board} == set(EXPERIMENT_MODELS) and finished < {row.run_name for row in board}
+    assert {row.model for row in board} == set(EXPERIMENT_MODELS)
+    assert finished < set(column(store.records(), "run_name"))
     assert [row.mae for row in board] == sorted(row.mae for row in board)
     assert (board[0].mae_rank, board[-1].model) == (1, "naive")
     assert compare().collect() == board

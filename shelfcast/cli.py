@@ -12,11 +12,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.columns import SALES
+from shelfcast.experiments.feature_sets import FEATURE_SETS, FeatureSet, score_new_rows
 from shelfcast.experiments.leaderboard import leaderboard
-from shelfcast.experiments.runner import EXPERIMENT_MODELS, FEATURE_SETS, compare_models, run_experiment
+from shelfcast.experiments.runner import EXPERIMENT_MODELS, compare_models, run_experiment
 from shelfcast.experiments.store import RunStore
-from shelfcast.models import load_model, model_names
+from shelfcast.models import model_names
 from shelfcast.operators.sampling import sample_fraction
 from shelfcast.plans import all_jobs
 from shelfcast.session import build_session
@@ -55,8 +55,9 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    scored = load_model(spark, args.model_path).predict(spark.read.parquet(args.rows))
-    return scored.select(*(name for name in SALES.columns if name in scored.columns), "prediction")
+    rows = spark.read.parquet(args.rows)
+    scored = score_new_rows(args.model_path, rows, spark.read.parquet(args.history) if args.history else None)
+    return scored.select(*(name for name in rows.columns if name in scored.columns), "prediction")
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -74,7 +75,7 @@ def _splits(spark: SparkSession, args: argparse.Namespace) -> Splits:
 
 
 def _shared(args: argparse.Namespace) -> dict[str, Any]:
-    return {"sample_size": args.sample_size, "feature_set": args.features, "feature_options": args.feature_options}
+    return {"sample_size": args.sample_size, "features": FeatureSet(args.features, args.feature_options)}
 
 
 def _json(text: str) -> dict[str, Any]:
@@ -116,9 +117,10 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--features", choices=FEATURE_SETS, default="full")
         sub.add_argument("--feature-options", help="lags and windows of the feature set", **as_json)
 
-    score = command("score", _score, "score Parquet rows, which hold the model's features, with a saved model")
+    score = command("score", _score, "build a saved model's features for new rows, and forecast them")
     score.add_argument("model_path")
-    score.add_argument("rows")
+    score.add_argument("rows", help="the fact rows to forecast, as Parquet")
+    score.add_argument("--history", help="the earlier rows, which a model on next_hour features needs")
 
     load = command("import", _import, "copy the fact table from a database into the catalog")
     load.add_argument("url", help="the JDBC address")

@@ -4,23 +4,28 @@ import json
 import logging
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast import cli
-from shelfcast.experiments.runner import EXPERIMENT_MODELS, build_features, run_experiment
+from shelfcast.experiments.feature_sets import GIVEN, FeatureSet, score_new_rows
+from shelfcast.experiments.runner import EXPERIMENT_MODELS, run_experiment
 from shelfcast.experiments.store import RunStore
 from shelfcast.models import TreeForecaster, load_model
 from shelfcast.plans import all_jobs, experiments
 from shelfcast.plans.features import leak_free_feature_table
 from shelfcast.sources.splits import Splits, daily_splits, hourly_splits
 from shelfcast.sources.versioned import VersionedTable
-from tests.support import assert_same_rows, column, hourly
+from tests.planted import TRAIN_HOURS
+from tests.support import assert_same_rows, column, hour, hourly
+
+LIGHT = FeatureSet("light")
 
 
 def test_a_run_saves_a_working_model_and_a_record_beside_earlier_ones(spark, planted_data, tmp_path, caplog):
     splits, folder = hourly_splits(spark, planted_data), str(tmp_path)
     run_experiment(splits, folder, "naive")
     with caplog.at_level(logging.INFO, "shelfcast"):
-        run = run_experiment(splits, folder, "ridge", {"alpha": 5.0}, "Café ../trial", 500, feature_set="light")
+        run = run_experiment(splits, folder, "ridge", {"alpha": 5.0}, "Café ../trial", 500, features=LIGHT)
     for report in ("Data summary", "Missing values", "missing target", "over half missing", "top features"):
         assert report in caplog.text
 
@@ -33,21 +38,34 @@ def test_a_run_saves_a_working_model_and_a_record_beside_earlier_ones(spark, pla
     errors = run.predictions.dropna().selectExpr("avg(abs(prediction - sale_amount))", "count(*)").first()
     assert (ridge.eval_metrics.mae, ridge.n_eval_samples) == pytest.approx(tuple(errors))
 
-    rescored = load_model(spark, run.model_path).predict(build_features(splits, "light").evaluation)
+    rescored = score_new_rows(run.model_path, splits.evaluation)
     assert_same_rows(rescored.select(*run.predictions.columns), run.predictions)
 
 
+def test_a_saved_next_hour_model_forecasts_an_hour_that_has_not_happened(spark, planted_data, tmp_path):
+    train, evaluation = splits = hourly_splits(spark, planted_data)
+    run = run_experiment(splits, str(tmp_path), "ridge", features=FeatureSet("next_hour", {"windows": [24]}))
+    is_first_hour = f"dt = TIMESTAMP_NTZ '{hour(TRAIN_HOURS)}'"
+    coming = evaluation.where(is_first_hour).withColumn("sale_amount", F.lit(None).cast("double"))
+    shown = ["store_id", "product_id", "prediction"]
+    expected = run.predictions.where(is_first_hour).select(*shown)
+    assert expected.count() > 1
+    assert_same_rows(score_new_rows(run.model_path, coming, history=train).select(*shown), expected)
+    with pytest.raises(ValueError, match="need the history"):
+        score_new_rows(run.model_path, coming)
+
+
 def test_an_experiment_can_start_from_the_stored_leak_free_table(spark, planted_data, tmp_path):
     leak_free_feature_table(spark, planted_data, str(tmp_path))
     splits = Splits.unstack(VersionedTable(spark, str(tmp_path / "features")).read())
-    run = run_experiment(splits, str(tmp_path), "ridge", feature_set="given")
+    run = run_experiment(splits, str(tmp_path), "ridge", features=GIVEN)
     assert run.model.summary()["n_features"] == 21
     assert run.scores["eval"]["mase"] < 1
 
 
 def test_a_global_model_runs_on_daily_files_with_stock_vectors(spark, small_data, tmp_path):
-    options = {"lags": [1, 7], "windows": [7]}
-    run = run_experiment(daily_splits(spark, small_data), str(tmp_path), "lasso", feature_options=options)
+    weekly = FeatureSet("full", {"lags": [1, 7], "windows": [7]})
+    run = run_experiment(daily_splits(spark, small_data), str(tmp_path), "lasso", features=weekly)
     assert run.scores["eval"]["n_observations"] > 0 and "sale_amount_rolling_mean_7" in run.model.feature_importance()
 
 
@@ -71,7 +89,7 @@ def test_a_stopped_comparison_resumes_with_only_the_missing_models(spark, plante
     store = RunStore(spark, folder)
 
     def compare():
-        return experiments.all_models_comparison(spark, planted_data, folder, models=models, feature_set="light")
+        return experiments.all_models_comparison(spark, planted_data, folder, models=models, features=LIGHT)
 
     def stop(*_):
         raise ConnectionError("stopped")

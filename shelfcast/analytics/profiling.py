@@ -17,9 +17,7 @@ from shelfcast.operators.cleaning import without_nan
 from shelfcast.operators.quantiles import exact_median
 from shelfcast.operators.reshape import with_slot_counts
 from shelfcast.session import run_together
-from shelfcast.sources.schemas import DOUBLE, TEXT, struct_of
 from shelfcast.sources.scratch import checkpoint
-from shelfcast.sources.tables import from_records
 
 log = logging.getLogger(__name__)
 
@@ -163,18 +161,17 @@ def approx_dimension_counts(postings: DataFrame) -> DataFrame:
 
 def approx_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """The number of finite values in each column, and their quartiles to within `rank_error`."""
-    doubles = rows.select(*(F.col(name).cast("double") for name in columns))
-    values = doubles.unpivot([], list(columns), "column_name", "value").where(is_finite(F.col("value")))
-    every_column = from_records(
-        rows.sparkSession, ({"column_name": name} for name in columns), struct_of(column_name=TEXT, value=DOUBLE)
-    )
+    doubles = F.array(*(F.col(name).cast("double") for name in columns))
+    values = rows.select(F.posexplode(doubles).alias("index", "value")).where(is_finite(F.col("value")))
+    every_column = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS index")
     # A KLL sketch of size k misses a rank by more than 3 / k less than once in a hundred times. At four
     # times that margin, the bound holds in practice.
     sketch = F.kll_sketch_agg_double("value", math.ceil(12 / rank_error))
     quartiles = F.when(F.count("value") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit([0.25, 0.5, 0.75])))
     return (
-        values.unionByName(every_column)
-        .groupBy("column_name")
+        values.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("index")
         .agg(F.count("value").alias("n_values"), quartiles.alias("q"))
+        .withColumn("column_name", F.lit(list(columns))[F.col("index")])
         .selectExpr("column_name", "n_values", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75")
     )

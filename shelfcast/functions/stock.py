@@ -48,15 +48,14 @@ def slot_counts(encoding: T.DataType) -> dict[str, Column]:
         return F.array_size(elements) - F.array_size(F.array_remove(elements, slot_value(encoding, state)))
 
     counts = {"n_slots": F.array_size(elements), "n_out": having(OUT), "n_in": having(IN)}
-    if isinstance(encoding, T.StringType):
-        is_tidy, tidy = _tidy_day_counts()
-        counts = {name: F.when(is_tidy, tidy[name]).otherwise(count) for name, count in counts.items()}
     return {name: F.coalesce(count, F.lit(0)) for name, count in counts.items()}
 
 
-def _tidy_day_counts() -> tuple[Column, dict[str, Column]]:
-    """Nearly every vector is 24 plain flags, which can be counted without being split into tokens."""
+def tidy_day_outs() -> Column:
+    """The number of out slots if the text is exactly 24 plain flags, and null otherwise.
+
+    Nearly every vector is, and this is several times faster than splitting it into tokens.
+    """
     status, zero = F.col(STOCK), F.lit("0")
-    is_tidy = F.replace(status, zero, F.lit("1")) == _STOCKED_DAY
     n_out = len(_STOCKED_DAY) - F.octet_length(F.replace(status, zero))
-    return is_tidy, {"n_slots": F.lit(HOURS_PER_DAY), "n_out": n_out, "n_in": HOURS_PER_DAY - n_out}
+    return F.when(status == _STOCKED_DAY, 0).when(F.replace(status, zero, F.lit("1")) == _STOCKED_DAY, n_out)

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from shelfcast.columns import CATEGORY_LEVELS, STOCK
 from shelfcast.functions import stock
+from shelfcast.functions.calendar import HOURS_PER_DAY
 
 
 def with_slot_counts(rows: DataFrame, allocate: bool = False) -> DataFrame:
@@ -18,7 +19,13 @@ def with_slot_counts(rows: DataFrame, allocate: bool = False) -> DataFrame:
     Each slot stands for its row's whole amount, so a sum over 24 slots is 24 times the amount sold.
     With `allocate`, the amount is shared evenly among the slots instead.
     """
-    counted = rows.withColumns(stock.slot_counts(rows.schema[STOCK].dataType))
+    encoding = rows.schema[STOCK].dataType
+    counts = stock.slot_counts(encoding)
+    if isinstance(encoding, T.StringType):
+        rows, outs = rows.withColumn("_tidy_outs", stock.tidy_day_outs()), F.col("_tidy_outs")
+        tidy = {"n_slots": F.when(outs.isNotNull(), HOURS_PER_DAY), "n_out": outs, "n_in": HOURS_PER_DAY - outs}
+        counts = {name: F.coalesce(tidy[name], count) for name, count in counts.items()}
+    counted = rows.withColumns(counts).drop("_tidy_outs")
     return counted.withColumn("sale_amount", F.try_divide("sale_amount", "n_slots")) if allocate else counted
 
 

@@ -31,9 +31,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Create a JSON file, and its folder if absent. An existing file is an error."""
-    content = json.dumps(document, indent=2).encode()
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file, and its folder if absent. An existing file is an error."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
@@ -42,6 +41,10 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    write_bytes(spark, path, json.dumps(document, indent=2).encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -139,7 +139,7 @@ def _grams(texts: Sequence[str], sizes: Sequence[int]) -> Iterator[tuple[np.ndar
         hashes = gram_hashes(letters, size)
         inside = np.ones(len(letters), bool) if size > 1 else letters != 0
         for back in range(1, size - 1):
-            inside[np.maximum(opening_gaps[1:] - back, 0)] = False
+            inside[opening_gaps[opening_gaps >= back] - back] = False
         starts = np.flatnonzero(inside[: len(hashes)])
         yield hashes[starts], np.diff(np.searchsorted(starts, opening_gaps))
 

@@ -83,7 +83,9 @@ def align(a: list[int], b: list[int], anchors: Sequence[Anchor]) -> list[Run]:
     return runs
 
 
-def similar_stretches(runs: list[Run], min_words: int, min_identity: float, max_gap: int) -> Iterator[tuple[Run, Run, float]]:
+def similar_stretches(
+    runs: list[Run], min_words: int, min_identity: float, max_gap: int
+) -> Iterator[tuple[Run, Run, float]]:
     """The first run, last run and identity of each long stretch in which enough of the words are equal.
 
     A stretch that falls short, or has a gap of over `max_gap` words, is cut at its widest gap and tried again.

@@ -66,7 +66,9 @@ def fit_crf(features: np.ndarray, opens: np.ndarray, tags: np.ndarray, n_weights
     return ChainCrf(weights, *best[-2:].tolist())
 
 
-def minimise(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 60) -> np.ndarray:
+def minimise(
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 60
+) -> np.ndarray:
     """L-BFGS with a halving line search, for a smooth convex objective that returns its value and gradient."""
     value, gradient = objective(point)
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)

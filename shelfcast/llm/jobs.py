@@ -26,6 +26,8 @@ from shelfcast.sources.scratch import new_folder
 
 SOURCE_WEIGHTS = (1, 2, 3)
 
+_BASE_MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that copy or paraphrase a benchmark item, with the item, the evidence and the place."""
@@ -35,7 +37,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint of 3-word shingles, and the smallest id that links of up to 2 bits lead to."""
     groups = near_duplicate_groups(_documents(spark, data_dir), shingle_words=3, max_distance=2)
-    return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id", "group_size")
+    return groups.selectExpr("doc_id", "printf('%016x', fingerprint) AS fingerprint", "component_id", "group_size")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def secret_report(spark: SparkSession, data_dir: str, ledger_dir: str | None = N
 
     Pass the same `ledger_dir` on every run to scan only what is new; without one, everything is scanned.
     """
-    scanned = scan_secrets(_documents(spark, data_dir).select("doc_id", "text"), ledger_dir or new_folder(spark, "ledger"))
+    scanned = scan_secrets(_texts(spark, data_dir), ledger_dir or new_folder(spark, "ledger"))
     kinds = [rule.kind for rule in GENERIC_RULES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -96,23 +98,25 @@ def token_report(
     encode only what is new.
     """
     tokenizer = TokenizerFile.read(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    docs = _documents(spark, data_dir).select("doc_id", "text", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"))
+    docs = _texts(spark, data_dir).withColumn("n_bytes", F.octet_length(text_or_empty()).cast("long"))
     counted = count_tokens(docs, tokenizer, cache_dir or new_folder(spark, "token-cache"))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context_tokens).alias("over_limit"))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, whether it is too short or repetitive, and whether all rules keep it."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
-    report = {name: attrgetter(name) for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")}
-    judged = plan_cascade(docs).judge(docs, report | {"base_failed": lambda text: TOO_SHORT.rejects(text) or REPETITIVE.rejects(text)})
+    docs = _texts(spark, data_dir)
+    report = {name: attrgetter(name) for name in _BASE_MEASURES}
+    base_failed = {"base_failed": lambda text: TOO_SHORT.rejects(text) or REPETITIVE.rejects(text)}
+    judged = plan_cascade(docs).judge(docs, report | base_failed)
     return judged.select("doc_id", *report, F.col("base_failed").cast("boolean"), "kept")
 
 
 def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A third is `held_out` of training, to measure accuracy on."""
     docs = _documents(spark, data_dir).withColumn("held_out", _in_fold(1, 3))
-    return fit_language_filters(docs.where("NOT held_out")).identify(docs).select("doc_id", "held_out", "lang_pred", "score")
+    filters = fit_language_filters(docs.where("NOT held_out"))
+    return filters.identify(docs).select("doc_id", "held_out", "lang_pred", "score")
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +125,9 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = fit_from_document_labels(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out)).score(docs)
     spans = F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end)), ",")
     predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), spans.alias("spans"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), spans.alias("spans")
+    )
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,5 +139,9 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _documents(spark, data_dir).select("doc_id", "text")
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

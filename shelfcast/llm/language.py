@@ -33,7 +33,7 @@ _TEXTS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit b of `masks[s, slot]` belongs to language 8s + b. `false_positives` is each filter's chance of a stray hit."""
+    """Bit b of `masks[s, slot]` is language 8s + b. `false_positives` is each filter's chance of a stray hit."""
 
     languages: tuple[str, ...]
     gram_sizes: tuple[int, ...]
@@ -46,7 +46,8 @@ class LanguageFilters:
         A text without a letter is `und` with score 0, and so is every text if no language was learned.
         Ties go to the language that had more training documents, and then by name.
         """
-        return with_fields(docs, text_function(docs.sparkSession, self._predict, "lang_pred string, score double")("text"))
+        predict = text_function(docs.sparkSession, self._predict, "lang_pred string, score double")
+        return with_fields(docs, predict("text"))
 
     def shares(self, texts: Sequence[str]) -> np.ndarray:
         """For each text and language, the estimated share of true hits; NaN for a text without n-grams."""

@@ -78,7 +78,7 @@ def _grams(rows: DataFrame, kept: Sequence[str], sizes: Sequence[int]) -> DataFr
     shifted = [F.slice("words", offset + 1, F.size("words")).alias(name) for offset, name in enumerate(names)]
     windows = rows.select(*kept, F.posexplode_outer(F.arrays_zip(*shifted)).alias("position", "window"))
     ahead = [F.col("window")[name] for name in names]
-    grams = [F.struct(F.lit(size).alias("size"), F.xxhash64(F.lit(size), *ahead[:size]).alias("hash")) for size in sizes]
+    grams = [F.struct(F.lit(n).alias("size"), F.xxhash64(F.lit(n), *ahead[:n]).alias("hash")) for n in sizes]
     hashed = windows.select("*", F.inline(F.array(*grams)))
     return hashed.select(*kept, "position", "size", "hash", "window")
 

@@ -39,7 +39,10 @@ def source_targets(sources: DataFrame, budget: float, max_copies: int) -> DataFr
     while True:
         is_full = room < per_weight * F.col("weight")
         words, full, full_words, open_weight = sources.agg(
-            F.sum("source_size"), F.count_if(is_full), F.sum(F.when(is_full, room)), _sum(F.when(~is_full, F.col("weight")))
+            F.sum("source_size"),
+            F.count_if(is_full),
+            F.sum(F.when(is_full, room)),
+            _sum(F.when(~is_full, F.col("weight"))),
         ).first()
         if full <= n_full or not open_weight:
             return sources.withColumn("target", F.least(room, per_weight * F.col("weight")))
@@ -144,7 +147,8 @@ def _sample_sizes(ordered: DataFrame) -> DataFrame:
         sizes = F.array_append(state.sizes, F.struct(band["first"].alias("first"), drawn.alias("drawn")))
         return F.struct((wanted - drawn * each).alias("owed"), sizes.alias("sizes"))
 
-    start = F.struct(F.lit(0.0).alias("owed"), F.array().cast("array<struct<first:bigint,drawn:bigint>>").alias("sizes"))
+    no_sizes = F.array().cast("array<struct<first:bigint,drawn:bigint>>")
+    start = F.struct(F.lit(0.0).alias("owed"), no_sizes.alias("sizes"))
     longest_first = F.sort_array(F.collect_list(F.struct("band", "first", "members", "words", "expected")), asc=False)
     allotted = bands.groupBy("source").agg(F.aggregate(longest_first, start, allot)["sizes"].alias("sizes"))
     return allotted.select(F.inline("sizes"))

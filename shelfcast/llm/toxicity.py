@@ -46,7 +46,8 @@ class ToxicityTagger:
     def _assess(self, texts: pa.Array) -> Columns:
         words = Words(as_strings(texts))
         tagged, toxic_words = self._tag(words)
-        return [_logistic(_evidence(toxic_words, words.counts) @ self.calibration), toxic_words, spans_of(words, tagged)]
+        scores = _logistic(_evidence(toxic_words, words.counts) @ self.calibration)
+        return [scores, toxic_words, spans_of(words, tagged)]
 
     def _tag(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         chances = self.crf.marginals(_features(words), words.position == 0).tagged
@@ -60,7 +61,8 @@ class ToxicityTagger:
             words = Words(as_strings(chunk["text"]))
             return [chunk["toxic"], *_evidence(self._tag(words)[1], words.counts).round(1).T]
 
-        measured = map_chunks(labelled.select("text", "toxic"), measure, "toxic int, one double, found double, words double")
+        fields = "toxic int, one double, found double, words double"
+        measured = map_chunks(labelled.select("text", "toxic"), measure, fields)
         cells = np.array(sorted(measured.groupBy(*measured.columns).count().collect()), float).reshape(-1, 5)
         toxic, evidence, counts, prior = cells[:, 0], cells[:, 1:4], cells[:, 4], np.array(_PRIOR_CALIBRATION)
 
@@ -78,7 +80,7 @@ def fit_from_document_labels(docs: DataFrame, labels: DataFrame, docs_per_class:
     Token labels are derived by `label_tokens`. Null ids and labels are ignored, an id labelled both ways
     is toxic, and copies of a text count once.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id", "semi")
+    known = labels.where("toxic IN (0, 1)").join(docs.select("doc_id").distinct(), "doc_id", "semi")
     by_id = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     clean, toxic = (by_id.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
     chosen = F.broadcast(clean.limit(docs_per_class).union(toxic.limit(docs_per_class)))
@@ -94,7 +96,7 @@ def fit_tagger(labelled: DataFrame, snippets_per_class: int = 10_000, penalty: f
     """
     labelled = labelled.where("toxic IN (0, 1)")
     fields = "priority bigint, has_toxic boolean, features binary, tags binary"
-    snippets = materialize(map_chunks(labelled.select("text", "toxic", "spans"), _snippets, fields), "toxicity-snippets")
+    snippets = materialize(map_chunks(labelled.select("text", "toxic", "spans"), _snippets, fields), "snippets")
     toxic, clean = (
         snippets.where(F.col("has_toxic") == wanted).orderBy("priority", "features").limit(snippets_per_class).toArrow()
         for wanted in (True, False)
@@ -131,7 +133,8 @@ def _snippets(chunk: pa.RecordBatch) -> Columns:
     priorities, has_toxic = mix(np.add.reduceat(words.hashes, cuts)).view(np.int64), np.logical_or.reduceat(tags, cuts)
     wanted = has_toxic | is_clean[words.text[cuts]]
     runs = [slice(*run) for run in np.stack([cuts, np.r_[cuts, len(words)][1:]], axis=1)[wanted].tolist()]
-    return [priorities[wanted], has_toxic[wanted], *([values[run].tobytes() for run in runs] for values in (features, tags))]
+    packed = ([values[run].tobytes() for run in runs] for values in (features, tags))
+    return [priorities[wanted], has_toxic[wanted], *packed]
 
 
 def _evidence(toxic_words: np.ndarray, n_words: np.ndarray) -> np.ndarray:

@@ -25,8 +25,9 @@ def label_tokens(
     a log-likelihood ratio of `min_evidence`. In toxic documents it counts once per distinct pair of
     neighbours, so that copies and boilerplate are no evidence. The `max_cues` strongest make up the lexicon.
     """
-    sightings = map_chunks(labelled.select("text", "toxic"), _sightings, "cue bigint, context bigint, clean bigint", 2 * CHUNK_BYTES)
-    counts = checkpoint(sightings.groupBy("cue").agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean")))
+    fields = "cue bigint, context bigint, clean bigint"
+    sightings = map_chunks(labelled.select("text", "toxic"), _sightings, fields, 2 * CHUNK_BYTES).groupBy("cue")
+    counts = checkpoint(sightings.agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean")))
     all_toxic, all_clean = (max(total or 0, 1) for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     toxic, clean, toxic_share = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     evidence = sum(
@@ -34,7 +35,7 @@ def label_tokens(
         for seen, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
     telling = counts.where((toxic / all_toxic >= min_lift * clean / all_clean) & (evidence >= min_evidence))
-    cues = telling.orderBy(evidence.desc(), "cue").limit(max_cues).select("cue").toArrow()["cue"].to_numpy().view(np.uint64)
+    cues = telling.orderBy(evidence.desc(), "cue").limit(max_cues).toArrow()["cue"].to_numpy().view(np.uint64)
 
     def cue_spans(texts: pa.Array) -> Columns:
         words = Words(as_strings(texts))

@@ -13,13 +13,15 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
 
 
-def repeat_rows(rows: DataFrame, times: Column, spread_by: str, partitions: int | None = None) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: Column, spread_by: str, partitions: int | None = None, run: int | None = None
+) -> DataFrame:
     """Repeat each row, numbering its copies from 0 in `_copy`.
 
-    Rows are partitioned by column `spread_by`. A much-repeated row is handed out in runs, so that
-    several tasks share its copies.
+    Rows are partitioned by column `spread_by`. A much-repeated row is handed out `run` copies at a
+    time (a group's worth by default), so that several tasks share them.
     """
-    run = group_rows(rows.sparkSession)
+    run = run or group_rows(rows.sparkSession)
     wanted = rows.withColumn("_last", times - 1).where(F.col("_last") >= 0)
     runs = wanted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(run))))
     spread = runs.repartition(partitions, spread_by, "_first") if partitions else runs.repartition(spread_by, "_first")

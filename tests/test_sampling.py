@@ -8,7 +8,7 @@ import pytest
 from shelfcast.operators.sampling import sample_exactly, sample_fraction, sample_series
 from shelfcast.plans import loading
 from shelfcast.sources.splits import hourly_splits
-from tests.support import assert_same_rows, column, hourly, largest_partition_share, series_rows
+from tests.support import assert_same_rows, column, hourly, largest_partition_share, physical_plan, series_rows
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +46,12 @@ def test_the_copies_of_one_row_are_written_by_many_tasks(rows, as_if_huge):
     assert largest_partition_share(sample_fraction(rows.where("store_id = 3"), 1)) < 0.5
 
 
+def test_rows_are_filtered_in_the_scan_and_only_drawn_ones_are_shuffled(spark, planted_data):
+    plan = physical_plan(sample_fraction(hourly_splits(spark, planted_data).train))
+    below_all_shuffles = plan[plan.rindex("Exchange hashpartitioning") :]
+    assert "Filter" in below_all_shuffles.split("Join")[0] and "FileScan" in below_all_shuffles
+
+
 def test_whole_series_are_drawn_and_their_number_is_rounded_up(spark):
     def panel(stores):
         return hourly(spark, *(series_rows([1.0] * (1 + store % 4), store) * 2 for store in range(stores)))

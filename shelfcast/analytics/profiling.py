@@ -6,7 +6,7 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,7 +149,7 @@ def approx_dimension_counts(postings: DataFrame) -> DataFrame:
         )
 
     # Every task has a sketch for every city. Merging them in two steps spreads that work.
-    shards = postings.withColumn("shard", F.spark_partition_id() % 256).groupBy("city_id", "shard")
+    shards = _sharded(postings, "city_id")
     sketches = shards.agg(F.count("*").alias("n_rows"), *(sketch(v).alias(k) for k, v in dimensions.items()))
     cities = merged(sketches, "city_id")
     scopes = cities.withColumn("scope", F.lit("city")).unionByName(
@@ -166,12 +166,22 @@ def approx_quartiles(rows: DataFrame, columns: Sequence[str], rank_error: float
     every_column = rows.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS index")
     # A KLL sketch of size k misses a rank by more than 3 / k less than once in a hundred times. At four
     # times that margin, the bound holds in practice.
-    sketch = F.kll_sketch_agg_double("value", math.ceil(12 / rank_error))
-    quartiles = F.when(F.count("value") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit([0.25, 0.5, 0.75])))
+    size = math.ceil(12 / rank_error)
+    # Every task has a sketch for every column. Merging them in two steps spreads that work.
+    shards = _sharded(values, "index").agg(
+        F.count("*").alias("n_values"), F.kll_sketch_agg_double("value", size).alias("sketch")
+    )
+    merged, n_values = F.kll_merge_agg_double("sketch", size), F.coalesce(F.sum("n_values"), F.lit(0))
+    quartiles = F.when(n_values > 0, F.kll_sketch_get_quantile_double(merged, F.lit([0.25, 0.5, 0.75])))
     return (
-        values.unionByName(every_column, allowMissingColumns=True)
+        shards.unionByName(every_column, allowMissingColumns=True)
         .groupBy("index")
-        .agg(F.count("value").alias("n_values"), quartiles.alias("q"))
+        .agg(n_values.alias("n_values"), quartiles.alias("q"))
         .withColumn("column_name", F.lit(list(columns))[F.col("index")])
         .selectExpr("column_name", "n_values", "q[0] AS q25", "q[1] AS q50", "q[2] AS q75")
     )
+
+
+def _sharded(rows: DataFrame, key: str) -> GroupedData:
+    """The rows by key and by one of 256 shards of the tasks that read them."""
+    return rows.withColumn("shard", F.spark_partition_id() % 256).groupBy(key, "shard")

@@ -56,7 +56,7 @@ def with_rolling(
             values = np.concatenate([earlier, batch["_value"].to_numpy(zero_copy_only=False)])
             added = []
             for width in widths:
-                found = _frame_statistics(values[len(earlier) + 1 - width :], row, width)
+                found = _frame_statistics(values[len(earlier) + 1 - width :], row, width, statistics)
                 added += [pa.array(found[statistic], from_pandas=True) for statistic in statistics]
             kept = batch.drop_columns(["_value", "_row"])
             yield pa.RecordBatch.from_arrays(kept.columns + added, kept.column_names + names)
@@ -65,19 +65,21 @@ def with_rolling(
     return numbered.mapInArrow(extend, schema)
 
 
-def _frame_statistics(values: np.ndarray, row: np.ndarray, width: int) -> dict[str, np.ndarray]:
+def _frame_statistics(values: np.ndarray, row: np.ndarray, width: int, wanted: Sequence[str]) -> dict[str, np.ndarray]:
     """`values` starts `width - 1` places before the batch; `row` counts from 1 in each series."""
     frames = sliding_window_view(values, width)
     usable = (np.arange(width, 0, -1) <= row[:, None]) & sliding_window_view(~np.isnan(values), width)
     count = usable.sum(axis=1)
-    ordered = np.where(usable, frames, np.inf)
-    ordered.sort(axis=1)
 
     def at(rank: np.ndarray) -> np.ndarray:
         return np.where(count > 0, ordered[np.arange(len(row)), rank], np.nan)
 
     with np.errstate(invalid="ignore", divide="ignore"):
         mean = np.where(usable, frames, 0.0).sum(axis=1) / count
+        if set(wanted) == {"mean"}:
+            return {"mean": mean}
+        ordered = np.where(usable, frames, np.inf)
+        ordered.sort(axis=1)
         gaps = np.where(usable, frames - mean[:, None], 0.0)
         deviation = np.sqrt(np.einsum("ij,ij->i", gaps, gaps) / (count - 1))
         largest = at(count - 1)

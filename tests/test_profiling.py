@@ -77,6 +77,12 @@ def test_approximate_quartiles_keep_their_rank_error(spark, planted_data):
                 assert (values <= estimate).sum() >= (share - 0.001) * n - 1
 
 
+def test_merged_sketches_keep_their_rank_error_on_far_more_values_than_they_hold(spark):
+    ranks = spark.range(0, 3_000_017, numPartitions=40).selectExpr("id * 7919 % 3000017 AS shuffled", "id AS sorted")
+    for _, n, *quartiles in profiling.approx_quartiles(ranks, ranks.columns).collect():
+        assert n == 3_000_017 and quartiles == pytest.approx([n / 4, n / 2, 3 * n / 4], abs=0.001 * n)
+
+
 @pytest.mark.parametrize(
     ("amounts", "median", "skew"),
     [([1.0, 2.0, 10.0, 4.0, NAN], 3, 1.469335), ([0.1] * 3, 0.1, 0), ([1.0, 2.0], 1.5, None), ([None], None, None)],

@@ -7,8 +7,9 @@ WITH filed AS (
 SELECT
     category_id,
     CASE
-        WHEN degrees >= 11 AND degrees <= 20 THEN '11–20°C'
-        WHEN degrees <= 10 THEN if(degrees < 0, 'Below 0°C', '0–10°C')
+        WHEN degrees < 0 THEN 'Below 0°C'
+        WHEN degrees BETWEEN 0 AND 10 THEN '0–10°C'
+        WHEN degrees BETWEEN 11 AND 20 THEN '11–20°C'
         ELSE '21°C+'
     END AS temp_range,
     avg(sale_amount) AS avg_sales

@@ -1,5 +1,6 @@
 """Every job that has a plain SQL statement returns what that statement returns."""
 
+import duckdb
 import pytest
 
 from shelfcast.plans import all_jobs, plain_sql
@@ -17,3 +18,18 @@ def test_on_ordinary_data(spark, medium_data, name):
 def test_on_skewed_dirty_data_without_broadcasts_in_a_zone_that_changes_its_clocks(spark, rough_data, as_if_huge, name):
     with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
         assert_same_rows(JOBS[name](spark, rough_data), run_sql(STATEMENTS[name], rough_data))
+
+
+@pytest.mark.parametrize(
+    ("name", "order"),
+    [
+        ("sales_by_hour_and_weekday", "dimension, total_sales DESC NULLS FIRST"),
+        ("stockout_by_hour", "hour_of_day"),
+        ("temperature_category_sales", "category_id, temp_range"),
+        ("compare_predictions", "mae NULLS LAST, model"),
+    ],
+)
+def test_reports_come_in_their_promised_order(spark, medium_data, name, order):
+    report = JOBS[name](spark, medium_data).toArrow()
+    places = duckdb.from_arrow(report.append_column("place", [range(report.num_rows)])).order(f"{order}, place")
+    assert report.num_rows > 2 and [row[-1] for row in places.fetchall()] == list(range(report.num_rows))

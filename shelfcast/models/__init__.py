@@ -1,6 +1,14 @@
 """Demand forecasters. `create_model(name).fit(train).predict(rows)` works for every one of them."""
 
-from shelfcast.models.base import Forecaster, NotFittedError, TrainingSet, create_model, load_model, model_names
+from shelfcast.models.base import (
+    Forecaster,
+    NotFittedError,
+    TrainingSet,
+    create_model,
+    is_saved,
+    load_model,
+    model_names,
+)
 from shelfcast.models.linear import LinearForecaster
 from shelfcast.models.per_series import NaiveForecaster, SeasonalProfileForecaster, SeriesForecaster
 from shelfcast.models.trees import TreeForecaster
@@ -15,6 +23,7 @@ __all__ = [
     "TrainingSet",
     "TreeForecaster",
     "create_model",
+    "is_saved",
     "load_model",
     "model_names",
 ]

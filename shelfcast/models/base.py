@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import logging
 import threading
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import asdict
@@ -114,13 +115,17 @@ class Forecaster(ABC):
         return {"model": self.name, "is_fitted": self.is_fitted, "settings": self.settings, **(self.training or {})}
 
     def save(self, path: str) -> None:
-        """Write all that scoring needs to a folder, which is made if absent and never overwritten."""
+        """Write all that scoring needs to a folder, which is made if absent. A saved model is never overwritten.
+
+        Each attempt has a subfolder of its own, and the description that names it is written last. A save
+        that was cut short is therefore no model, and does not stand in the way of the next.
+        """
         self._require_fitted()
-        if files.list_names(self._spark, path):
-            raise FileExistsError(f"The model folder is not empty: {path}")
-        self._save_state(path)
-        # Written last, so that a save that was cut short is not taken for a model.
-        described = {"name": self.name, "settings": self.settings, "panel": asdict(self.panel)}
+        if is_saved(self._spark, path):
+            raise FileExistsError(f"A model is already saved at {path}")
+        attempt = f"state-{uuid.uuid4().hex}"
+        self._save_state(f"{path}/{attempt}")
+        described = {"name": self.name, "settings": self.settings, "panel": asdict(self.panel), "state": attempt}
         files.write_json(self._spark, f"{path}/{_DESCRIPTION}", described | {"training": self.training})
 
     def _require_fitted(self) -> None:
@@ -156,11 +161,11 @@ class GlobalForecaster(Forecaster):
     def _fit(self, train: TrainingSet) -> dict[str, Any]:
         fit = partial(Preprocessor.fit, train.rows, feature_columns(train.rows, self.panel), **self._preprocessing)
         self.preprocessor = train.shared(["preprocessor", self._preprocessing], fit)
-        return {"n_features": len(self.preprocessor.features), "train_r2": self._fit_inputs(train)}
+        return {"n_features": len(self.preprocessor.features)} | self._fit_inputs(train)
 
     @abstractmethod
-    def _fit_inputs(self, train: TrainingSet) -> float | None:
-        """Fit on the preprocessor's inputs, and return the unfloored fit's R²; None for a constant target."""
+    def _fit_inputs(self, train: TrainingSet) -> dict[str, Any]:
+        """Fit on the preprocessor's inputs, and return the figures that describe the training."""
 
     def _save_state(self, path: str) -> None:
         self.preprocessor.save(self._spark, f"{path}/features.json")
@@ -180,15 +185,20 @@ def create_model(name: str, settings: Settings | None = None, panel: Panel = SAL
     return _CLASSES[name](name, settings, panel)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether a save to this folder has finished."""
+    return files.exists(spark, f"{path}/{_DESCRIPTION}")
+
+
 def load_model(spark: SparkSession, path: str) -> Forecaster:
     """A saved model, ready to score without its training data."""
-    if not files.exists(spark, f"{path}/{_DESCRIPTION}"):
+    if not is_saved(spark, path):
         raise FileNotFoundError(f"No saved model at {path}")
     saved = files.read_json(spark, f"{path}/{_DESCRIPTION}")
     panel = Panel(**saved["panel"] | {"keys": tuple(saved["panel"]["keys"])})
     model = create_model(saved["name"], saved["settings"], panel)
     model._spark, model.training = spark, saved["training"]
-    model._load_state(path)
+    model._load_state(f"{path}/{saved['state']}")
     return model
 
 

@@ -7,6 +7,7 @@ from those, so fitting takes no further pass however many iterations the penalty
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -62,15 +63,26 @@ class LinearForecaster(GlobalForecaster):
             total = total + (value - feature.center) * (self._weights[feature.name] / feature.scale)
         return F.greatest(total, F.lit(0.0))
 
-    def _fit_inputs(self, train: TrainingSet) -> float | None:
+    def penalties(self, n_rows: int) -> tuple[float, float]:
+        """The weights of A and of Q / 2 beside half the mean squared error."""
+        if self.name == "linear":
+            return 0.0, _TIE_BREAKING_PENALTY
+        alpha = self.settings["alpha"]
+        if self.name == "ridge":
+            return 0.0, alpha / n_rows
+        l1_ratio = self.settings.get("l1_ratio", 1.0)
+        return alpha * l1_ratio, alpha * (1 - l1_ratio)
+
+    def _fit_inputs(self, train: TrainingSet) -> dict[str, Any]:
+        """`train_r2` is that of the unfloored fit, and None for a constant target."""
         target, deviation = self.panel.target, train.target_deviation
         self._weights, self._intercept = dict.fromkeys(self.preprocessor.names, 0.0), train.target_mean
         varying = [feature.name for feature in self.preprocessor.features if not feature.is_constant]
         if not varying or deviation == 0:
-            return 0.0 if deviation else None
+            return {"train_r2": 0.0 if deviation else None}
         vector = array_to_vector(self.preprocessor.input_array(train.rows, varying))
         features = vector.alias("features", metadata={"ml_attr": {"num_attrs": len(varying)}})
-        absolute, squared = self._penalties(train.n_rows)
+        absolute, squared = self.penalties(train.n_rows)
         # MLlib solves for a standardised target, which divides the squared penalty by its deviation.
         strength = absolute + squared * deviation
         solver = LinearRegression(
@@ -84,17 +96,7 @@ class LinearForecaster(GlobalForecaster):
         fitted = solver.fit(train.rows.select(F.col(target).alias("label"), features))
         self._weights.update(zip(varying, fitted.coefficients.toArray().tolist()))
         self._intercept = fitted.intercept
-        return fitted.summary.r2
-
-    def _penalties(self, n_rows: int) -> tuple[float, float]:
-        """The weights of A and of Q / 2 beside half the mean squared error."""
-        if self.name == "linear":
-            return 0.0, _TIE_BREAKING_PENALTY
-        alpha = self.settings["alpha"]
-        if self.name == "ridge":
-            return 0.0, alpha / n_rows
-        l1_ratio = self.settings.get("l1_ratio", 1.0)
-        return alpha * l1_ratio, alpha * (1 - l1_ratio)
+        return {"train_r2": fitted.summary.r2}
 
     def _score(self, rows: DataFrame, column: str) -> DataFrame:
         inputs = self.preprocessor.inputs_sql(rows)

@@ -38,13 +38,6 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 
-def megabytes_per_core(spark: SparkSession) -> int:
-    """The working memory that one running task can count on."""
-    executors = spark._jsc.sc().statusTracker().getExecutorInfos()
-    total = sum(executor.totalOnHeapStorageMemory() for executor in executors)
-    return total // spark.sparkContext.defaultParallelism // 2**20
-
-
 def keep_generated_code_compilable(spark: SparkSession) -> None:
     """Have Spark split up generated methods that the JVM would refuse to compile, unless already chosen.
 
@@ -55,12 +48,12 @@ def keep_generated_code_compilable(spark: SparkSession) -> None:
         spark.conf.set(_LONGEST_METHOD, "8000")
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions at the same time and return their results in order.
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Run independent Spark actions, all or `at_once` of them at a time, and return their results in order.
 
     Each step keeps the caller's job group and scheduler pool, so cancelling the caller cancels all.
     """
     steps = list(steps)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=max(len(steps) if at_once is None else at_once, 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]

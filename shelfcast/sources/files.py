@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a file, and its folder if absent. An existing file is an error."""
-    system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    """Create a file, and its folder if absent. It appears whole or not at all. An existing file is an error."""
+    (system, location), (_, draft) = _locate(spark, path), _locate(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    if system.exists(location):
+        raise FileExistsError(path)
+    stream = system.create(draft, False)
     try:
         stream.write(content)
     finally:
         stream.close()
+    if not system.rename(draft, location):
+        raise OSError(f"Could not create {path}")
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

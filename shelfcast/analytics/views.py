@@ -18,6 +18,7 @@ from shelfcast.functions.stock import has_slots
 from shelfcast.functions.values import flag, named
 from shelfcast.functions.weighted import weighted_count, weighted_mean, weighted_stddev, weighted_sum
 from shelfcast.operators.reshape import explode_slots, unpivot_categories, with_slot_counts
+from shelfcast.sources.tables import catalog_postings
 
 FACT_TABLE = "raw_sales_data"
 STORE_GRAIN = ("city_id", "store_id", "management_group_id")
@@ -31,13 +32,26 @@ EVENING_HOURS = (18, 23)
 
 def hourly_business_summary(postings: DataFrame) -> DataFrame:
     """Sales, stock and outside factors for each product, store and hour."""
-    hours = postings.groupBy("dt", F.col("hours_sale").alias("hour_of_day"), *ID_COLUMNS).agg(
-        F.sum("sale_amount").alias("hourly_sales"),
-        F.count("*").alias("transaction_count"),
-        F.max("stock_hour6_22_cnt").alias("stock_hours_available"),
-        F.max("discount").alias("discount_rate"),
-        F.max("holiday_flag").alias("holiday_flag"),
-        F.max("precpt").alias("rain"),
+    return merge_hourly_summaries(
+        postings.select(
+            "dt",
+            F.col("hours_sale").alias("hour_of_day"),
+            *ID_COLUMNS,
+            F.col("sale_amount").alias("hourly_sales"),
+            F.lit(1).alias("transaction_count"),
+            F.col("stock_hour6_22_cnt").alias("stock_hours_available"),
+            F.col("discount").alias("discount_rate"),
+            "holiday_flag",
+            flag(F.col("precpt") > 0).alias("is_rainy"),
+        )
+    )
+
+
+def merge_hourly_summaries(parts: DataFrame) -> DataFrame:
+    """One hourly summary from the rows of several, which cover different postings."""
+    hours = parts.groupBy(*HOURLY_GRAIN).agg(
+        *(F.sum(name).alias(name) for name in ("hourly_sales", "transaction_count")),
+        *(F.max(name).alias(name) for name in ("stock_hours_available", "discount_rate", "holiday_flag", "is_rainy")),
     )
     sold, no_stock = F.col("hourly_sales") > 0, F.col("stock_hours_available") == 0
     return hours.select(
@@ -54,7 +68,7 @@ def hourly_business_summary(postings: DataFrame) -> DataFrame:
         flag(no_stock).alias("stockout_flag"),
         "discount_rate",
         "holiday_flag",
-        flag(F.col("rain") > 0).alias("is_rainy"),
+        "is_rainy",
         flag(sold).alias("has_sales"),
         flag(sold & no_stock).alias("high_sales_stockout_risk"),
     )
@@ -185,13 +199,13 @@ VIEWS = {
 }
 
 
-def publish_view(spark: SparkSession, name: str, fact_table: str = FACT_TABLE) -> DataFrame:
-    """Define one of `VIEWS` over a catalog table and return it.
+def publish_view(spark: SparkSession, name: str, postings: DataFrame | str = FACT_TABLE) -> DataFrame:
+    """Define one of `VIEWS` over the postings, or over the catalog table of that name, and return it.
 
     SQL in this session finds it as `<name>`, and other sessions of the application find it as
     `global_temp.<name>`.
     """
-    view = VIEWS[name](spark.table(fact_table))
+    view = VIEWS[name](catalog_postings(spark, postings) if isinstance(postings, str) else postings)
     view.createOrReplaceTempView(name)
     view.createOrReplaceGlobalTempView(name)
     return spark.table(name)

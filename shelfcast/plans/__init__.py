@@ -1,8 +1,8 @@
 """Ready-made jobs over a data folder. Each takes `(spark, data_dir)` and returns its result table.
 
 Jobs that also store something take an `output_dir`, which defaults to a new folder under
-`spark.checkpoint.dir`. Where plain SQL can state a job's result, `sql/<job>.sql` does so in DuckDB's
-dialect, in the most direct form, and the tests hold the job to it.
+`spark.shelfcast.outputDir` whose path is logged. Where plain SQL can state a job's result,
+`sql/<job>.sql` does so in DuckDB's dialect, in the most direct form, and the tests hold the job to it.
 """
 
 from __future__ import annotations

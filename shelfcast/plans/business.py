@@ -1,20 +1,26 @@
-"""The business views and questions over the `raw_sales_data` table of till postings."""
+"""The business views and questions over till postings.
+
+`data_dir` is a data folder that holds `raw_sales_data`, or `catalog:<name>` for a table of the catalog.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.analytics import dashboards, promotions, sales, stockouts, views
-from shelfcast.sources.tables import read_table, register_table
+from shelfcast.sources.tables import catalog_postings, read_table
+
+_CATALOG = "catalog:"
 
 
 def _postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    if data_dir.startswith(_CATALOG):
+        return catalog_postings(spark, data_dir.removeprefix(_CATALOG))
     return read_table(spark, data_dir, views.FACT_TABLE)
 
 
 def _published(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
-    register_table(spark, data_dir, views.FACT_TABLE)
-    return views.publish_view(spark, view)
+    return views.publish_view(spark, view, _postings(spark, data_dir))
 
 
 def hourly_business_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SALES
 from shelfcast.models.preprocessing import Preprocessor, feature_columns
 from shelfcast.operators.features import full_features, leak_free_features, light_features
-from shelfcast.sources.scratch import new_folder
+from shelfcast.sources.outputs import output_folder
 from shelfcast.sources.splits import hourly_splits
 from shelfcast.sources.tables import read_table
 from shelfcast.sources.versioned import VersionedTable
@@ -30,7 +30,7 @@ def leak_free_feature_table(spark: SparkSession, data_dir: str, output_dir: str
     An experiment reads it with `Splits.unstack(VersionedTable(...).read())` and the feature set `given`.
     """
     features = leak_free_features(hourly_splits(spark, data_dir))
-    table = VersionedTable(spark, f"{output_dir or new_folder(spark, 'leak-free')}/features", features.schema)
+    table = VersionedTable(spark, f"{output_folder(spark, 'leak-free', output_dir)}/features", features.schema)
     table.replace(features)
     return table.read()
 
@@ -64,7 +64,7 @@ def _preprocessed(
     """A feature that has no training value keeps an all-null column, so that the layout never changes."""
     spark, columns = train.sparkSession, feature_columns(train)
     fitted = Preprocessor.fit(train, columns, fill_missing, scaling)
-    fitted.save(spark, f"{output_dir or new_folder(spark, 'preprocessing')}/features.json")
+    fitted.save(spark, f"{output_folder(spark, 'preprocessing', output_dir)}/features.json")
     dropped = {f"{name}_scaled": F.lit(None).cast("double") for name in columns if name not in fitted.names}
     scaled = fitted.transform(rows.withColumns(dropped))
     return scaled.select(*SALES.columns, *(f"{name}_scaled" for name in columns))

@@ -1,58 +1,66 @@
 """Incremental jobs. Each takes in the files that are new since its last run on the same `output_dir`,
-and returns its whole table.
+`files_per_batch` at a time, and returns its whole table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.models import NaiveForecaster
-from shelfcast.sources import files
+from shelfcast.models import NaiveForecaster, is_saved
 from shelfcast.sources.csv_lines import open_lines
+from shelfcast.sources.outputs import output_folder
 from shelfcast.sources.schemas import TABLES
-from shelfcast.sources.scratch import new_folder
 from shelfcast.sources.splits import daily_eval_path
 from shelfcast.sources.tables import read_table, stream_files, table_path
 from shelfcast.streaming import forecasts, monitors
 
+FILES_PER_BATCH = 500
 
-def stream_hourly_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def stream_hourly_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The hourly business summary, brought up to date with new postings however late they are."""
-    postings = _arriving(spark, data_dir, "raw_sales_data")
-    return monitors.keep_hourly_summary(postings, _folder(spark, output_dir)).wait()
+    postings = _arriving(spark, data_dir, "raw_sales_data", files_per_batch)
+    return monitors.keep_hourly_summary(postings, output_folder(spark, "hourly-summary", output_dir)).wait()
 
 
-def stream_store_stockouts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_store_stockouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each store's daily stockout rate and risk flag, brought up to date with new postings."""
-    postings = _arriving(spark, data_dir, "raw_sales_data")
-    return monitors.keep_store_stockouts(postings, _folder(spark, output_dir)).wait()
+    postings = _arriving(spark, data_dir, "raw_sales_data", files_per_batch)
+    return monitors.keep_store_stockouts(postings, output_folder(spark, "store-stockouts", output_dir)).wait()
 
 
-def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_forecast_errors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each store's forecast errors over sliding days, brought up to date with newly scored hours."""
-    scored = _arriving(spark, data_dir, "scored_hours")
-    return monitors.keep_forecast_errors(scored, _folder(spark, output_dir)).wait()
+    scored = _arriving(spark, data_dir, "scored_hours", files_per_batch)
+    return monitors.keep_forecast_errors(scored, output_folder(spark, "forecast-errors", output_dir)).wait()
 
 
-def stream_series_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_series_forecasts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Each series' naive forecasts, brought up to date with hourly rows that may be late or repeated."""
-    hours = _arriving(spark, data_dir, "hourly_train")
-    return forecasts.keep_naive_forecasts(hours, _folder(spark, output_dir)).wait().drop(*forecasts.SUMMARY_COLUMNS)
+    hours = _arriving(spark, data_dir, "hourly_train", files_per_batch)
+    table = forecasts.keep_naive_forecasts(hours, output_folder(spark, "series-forecasts", output_dir)).wait()
+    return table.drop(*forecasts.SUMMARY_COLUMNS)
 
 
-def stream_csv_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_csv_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """New daily evaluation files scored with `<output_dir>/model`, which defaults to each series' mean."""
-    output_dir = _folder(spark, output_dir)
+    output_dir = output_folder(spark, "csv-scoring", output_dir)
     model_path = f"{output_dir}/model"
-    if not files.exists(spark, model_path):
+    if not is_saved(spark, model_path):
         NaiveForecaster(settings={"strategy": "mean"}).fit(read_table(spark, data_dir, "daily_train")).save(model_path)
-    lines = open_lines(spark, daily_eval_path(spark, data_dir), streaming=True)
+    lines = open_lines(spark, daily_eval_path(spark, data_dir), streaming=True, files_per_batch=files_per_batch)
     return forecasts.score_csv_lines(lines, model_path, output_dir).wait()
 
 
-def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return stream_files(spark, table_path(data_dir, table), TABLES[table])
-
-
-def _folder(spark: SparkSession, output_dir: str | None) -> str:
-    return output_dir or new_folder(spark, "stream")
+def _arriving(spark: SparkSession, data_dir: str, table: str, files_per_batch: int) -> DataFrame:
+    return stream_files(spark, table_path(data_dir, table), TABLES[table], files_per_batch=files_per_batch)

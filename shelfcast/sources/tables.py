@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfcast.columns import require_columns
 from shelfcast.sources import files
-from shelfcast.sources.schemas import TABLES
+from shelfcast.sources.schemas import POSTINGS, TABLES
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,6 +30,15 @@ def register_table(spark: SparkSession, data_dir: str, name: str) -> None:
     read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
+def catalog_postings(spark: SparkSession, name: str) -> DataFrame:
+    """The till postings in a catalog table, named plainly or with its database, in their declared types."""
+    if not spark.catalog.tableExists(name):
+        raise ValueError(f"The catalog has no table {name}")
+    table = spark.table(name)
+    require_columns(table.toDF(*map(str.lower, table.columns)), POSTINGS.names)
+    return table.select(*(table[field.name].cast(field.dataType).alias(field.name) for field in POSTINGS))
+
+
 def stream_files(
     spark: SparkSession,
     path: str,

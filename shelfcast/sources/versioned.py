@@ -2,18 +2,20 @@
 
 Every write goes to a new numbered folder and counts once Spark has put `_SUCCESS` there. Readers
 therefore never see half a write, and a stream that replays a batch can tell it is already stored.
-Clearing out superseded folders is left to the storage's retention rules.
+Old folders may hold live rows, so a table must not lie under a rule that deletes files by age. Reading
+one that has lost a folder is an error.
 """
 
 from __future__ import annotations
 
 import math
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,7 @@ from shelfcast.sources import files
 from shelfcast.sources.tables import from_records
 
 _MERGE_EVERY = 8
+_PARTITION_LIST = "_partitions.json"
 _FOLDER_NAME = re.compile(r"(\d{12})-since-(\d+)-[0-9a-f]+")
 
 
@@ -40,14 +43,16 @@ class VersionedTable:
         self.path = path
         self.schema = schema
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's whole content."""
-        self._write(rows, self.latest_number() + 1, 0)
+    def replace(self, rows: DataFrame) -> str:
+        """Make `rows` the table's whole content. Returns the folder that holds them as plain Parquet."""
+        folder = self._new_folder(self.latest_number() + 1, 0)
+        self._write(rows.write, folder)
+        return folder
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add `rows` as batch `number`, unless that batch is stored already."""
         if number > self.latest_number():
-            self._write(rows, number, number)
+            self._write(rows.write, self._new_folder(number, number))
 
     def read(self) -> DataFrame:
         """The current content. Before the first write it is empty, which takes a declared schema."""
@@ -57,18 +62,23 @@ class VersionedTable:
         """The number of the last finished write, or -1."""
         return next((version.number for version in self._current_versions()), -1)
 
-    def _write(self, rows: DataFrame, number: int, since: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:012d}-since-{since}-{uuid.uuid4().hex}")
+    def _new_folder(self, number: int, since: int) -> str:
+        return f"{self.path}/{number:012d}-since-{since}-{uuid.uuid4().hex}"
 
-    def _current_versions(self) -> Iterator[_Version]:
-        """The writes that make up the table, newest first."""
-        replaced_from = math.inf
+    def _write(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+    def _current_versions(self, before: float = math.inf) -> Iterator[_Version]:
+        """The writes that make up the table, newest first. Together they must cover every number from 0."""
         for name in reversed(files.list_names(self.spark, self.path)):
             match, path = _FOLDER_NAME.fullmatch(name), f"{self.path}/{name}"
-            if match and int(match[1]) < replaced_from and files.exists(self.spark, f"{path}/_SUCCESS"):
-                replaced_from = int(match[2])
-                yield _Version(int(match[1]), replaced_from, path)
+            if match and int(match[1]) < before and files.exists(self.spark, f"{path}/_SUCCESS"):
+                if int(match[1]) + 1 < before < math.inf:
+                    break
+                before = int(match[2])
+                yield _Version(int(match[1]), before, path)
+        if 0 < before < math.inf:
+            raise FileNotFoundError(f"{self.path} has lost its batch {before - 1}")
 
     def _scan(self, versions: Sequence[_Version]) -> DataFrame:
         if versions:
@@ -100,7 +110,8 @@ class KeyedTable(VersionedTable):
             span *= _MERGE_EVERY
         since = number + 1 - span
         merged = [version for version in self._current_versions() if version.number >= since]
-        self._write(self._laid_over(changes, merged), number, min([since, *(version.since for version in merged)]))
+        folder = self._new_folder(number, min([since, *(version.since for version in merged)]))
+        self._write(self._laid_over(changes, merged).write, folder)
 
     def read(self) -> DataFrame:
         versions = list(self._current_versions())
@@ -114,3 +125,38 @@ class KeyedTable(VersionedTable):
             layers = layers.unionByName(self._scan([version]).withColumn("_age", F.lit(age)))
         place = F.row_number().over(Window.partitionBy(*self.keys).orderBy("_age"))
         return layers.withColumn("_place", place).where(F.col("_place") == 1).drop("_age", "_place")
+
+
+class PartitionedTable(VersionedTable):
+    """A table of which each batch reads and rewrites only the partitions that it touches.
+
+    `partition` is an expression with few values, such as a date or a bucket number. A batch's folder
+    lists where each partition of the table then lies.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
+        super().__init__(spark, path, schema)
+        self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        return [name for (name,) in rows.select(self._partition).distinct().collect()]
+
+    def read(self, partitions: Sequence[str] | None = None, before: float = math.inf) -> DataFrame:
+        """All or the named partitions, as they were before batch number `before`."""
+        folders = self._folders(before)
+        paths = [f"{self.path}/{folders[name]}" for name in folders if partitions is None or name in partitions]
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def rewrite(self, rows: DataFrame, partitions: Sequence[str], number: int) -> None:
+        """Store batch `number`, unless it is stored already. `rows` are all the rows of the `partitions`."""
+        if number <= self.latest_number():
+            return
+        folder = self._new_folder(number, 0)
+        rewritten = {name: f"{posixpath.basename(folder)}/part={name}" for name in partitions}
+        files.write_json(self.spark, f"{folder}/{_PARTITION_LIST}", self._folders(number) | rewritten)
+        gathered = rows.withColumn("part", self._partition).hint("rebalance", "part")
+        self._write(gathered.write.partitionBy("part"), folder)
+
+    def _folders(self, before: float) -> dict[str, str]:
+        latest = next(self._current_versions(before), None)
+        return files.read_json(self.spark, f"{latest.path}/{_PARTITION_LIST}") if latest else {}

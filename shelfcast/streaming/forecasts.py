@@ -15,12 +15,14 @@ from shelfcast.sources.csv_lines import parse_lines
 from shelfcast.sources.schemas import DAILY, DOUBLE
 from shelfcast.sources.scratch import checkpoint
 from shelfcast.sources.tables import from_records
-from shelfcast.sources.versioned import KeyedTable, VersionedTable
+from shelfcast.sources.versioned import PartitionedTable, VersionedTable
 from shelfcast.streaming.runner import LiveTable, maintain
 
 # The columns of the forecast table that are there for the next batch rather than for readers.
 SUMMARY_COLUMNS = ("n_rows", "total", "first", "tail")
 
+_STORE_BUCKETS = 64
+
 
 def keep_naive_forecasts(
     hours: DataFrame, output_dir: str, every: str | None = None, panel: Panel = SALES
@@ -28,24 +30,34 @@ def keep_naive_forecasts(
     """Keep each series' four naive forecasts current from hourly rows that come late or twice.
 
     Beside its forecasts, a series' row holds its summary. A batch summarises the hours that it is the
-    first to deliver and merges that in, so history is never read again.
+    first to deliver and merges that in, so history is never read again. The stream holds no state: the
+    hours delivered so far are a table partitioned by date, and the forecasts one partitioned by store, and
+    a batch reads only the parts of either that it touches.
     """
-    spark, keys = hours.sparkSession, list(panel.keys)
-    new_hours = _first_deliveries(observations(hours, panel))
+    spark, keys, hour = hours.sparkSession, list(panel.keys), [*panel.keys, panel.time]
+    observed = observations(hours, panel)
 
     def with_forecasts(summaries: DataFrame) -> DataFrame:
         figures = {"n_hours": F.col("n_rows"), "last_dt": F.element_at("tail.time", -1), **naive_forecasts()}
         return summaries.select(*keys, *named(figures), *SUMMARY_COLUMNS)
 
-    schema = with_forecasts(summarize(from_records(spark, [], new_hours.schema), TRAILING_ROWS, panel)).schema
-    table = KeyedTable(spark, f"{output_dir}/table", schema, keys)
+    schema = with_forecasts(summarize(from_records(spark, [], observed.schema), TRAILING_ROWS, panel)).schema
+    table = PartitionedTable(spark, f"{output_dir}/table", schema, F.pmod(F.hash(keys[0]), _STORE_BUCKETS))
+    delivered = PartitionedTable(spark, f"{output_dir}/delivered", observed.select(*hour).schema, F.to_date(panel.time))
 
     def merge(batch: DataFrame, number: int) -> None:
-        arrived = summarize(checkpoint(batch), TRAILING_ROWS, panel)
-        stored = table.read().select(*arrived.columns).join(arrived.select(*keys), keys, "left_semi")
-        table.upsert(with_forecasts(merge_summaries(arrived.unionByName(stored), keys, TRAILING_ROWS)), number)
+        dates = delivered.partitions_of(batch)
+        # A replayed batch may have stored its hours already, so it looks at the table as it was before.
+        known = delivered.read(dates, before=number)
+        distinct = batch.groupBy(*hour).agg(F.max(panel.target).alias(panel.target))
+        new_hours = checkpoint(distinct.join(known, hour, "anti"))
+        delivered.rewrite(new_hours.select(*hour).union(known), dates, number)
+
+        buckets, arrived = table.partitions_of(new_hours), summarize(new_hours, TRAILING_ROWS, panel)
+        summaries = arrived.union(table.read(buckets).select(*arrived.columns))
+        table.rewrite(with_forecasts(merge_summaries(summaries, keys, TRAILING_ROWS)), buckets, number)
 
-    return maintain(new_hours, table, merge, output_dir, every)
+    return maintain(observed, table, merge, output_dir, every)
 
 
 def score_csv_lines(
@@ -67,15 +79,3 @@ def score_csv_lines(
         predictions.append(model.predict(parsed.rows).select(*scored_schema.names), number)
 
     return maintain(lines, predictions, score, output_dir, every)
-
-
-def _first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it.
-
-    `dropDuplicates` would send every copy of a row to one task, whereas an aggregate merges copies
-    before the shuffle. The current timestamp is fixed for a batch, so a row that a batch touches is
-    new if its first and last deliveries have the same one.
-    """
-    stamped = rows.withColumn("delivered", F.current_timestamp())
-    seen = stamped.groupBy(*rows.columns).agg((F.min("delivered") == F.max("delivered")).alias("is_new"))
-    return seen.where("is_new").drop("is_new")

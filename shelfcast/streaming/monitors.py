@@ -8,17 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.analytics.stockouts import store_days
-from shelfcast.analytics.views import HOURLY_GRAIN, hourly_business_summary
+from shelfcast.analytics.views import hourly_business_summary, merge_hourly_summaries
 from shelfcast.functions.accuracy import accuracy_metrics
 from shelfcast.operators.reshape import stack_labels
 from shelfcast.sources.schemas import FORECAST_COLUMNS
-from shelfcast.sources.versioned import KeyedTable
+from shelfcast.sources.versioned import KeyedTable, PartitionedTable
 from shelfcast.streaming.runner import LiveTable, maintain
 
 
 def keep_hourly_summary(postings: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:
-    """Keep the hourly business summary current from a stream of postings."""
-    return _keep(hourly_business_summary(postings), HOURLY_GRAIN, output_dir, every)
+    """Keep the hourly business summary current from a stream of postings.
+
+    The summary has nearly a row per posting, too many to hold as stream state. Each batch is summarised
+    by itself instead, and merged into the stored rows of the dates that it touches.
+    """
+    schema = hourly_business_summary(postings).schema
+    table = PartitionedTable(postings.sparkSession, f"{output_dir}/table", schema, F.col("dt"))
+
+    def merge(batch: DataFrame, number: int) -> None:
+        dates = table.partitions_of(batch)
+        table.rewrite(merge_hourly_summaries(hourly_business_summary(batch).union(table.read(dates))), dates, number)
+
+    return maintain(postings, table, merge, output_dir, every)
 
 
 def keep_store_stockouts(postings: DataFrame, output_dir: str, every: str | None = None) -> LiveTable:

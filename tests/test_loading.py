@@ -7,13 +7,13 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
-from pyspark.errors import AnalysisException
 
 from shelfcast.analytics.views import publish_view
 from shelfcast.plans import loading
-from shelfcast.sources import scratch
+from shelfcast.sources import database, scratch
 from shelfcast.sources.csv_lines import open_lines, parse_lines
 from shelfcast.sources.database import import_postings, read_postings
+from shelfcast.sources.outputs import OUTPUT_ROOT, output_folder
 from shelfcast.sources.schemas import DAILY, HOURLY
 from shelfcast.sources.versioned import KeyedTable, VersionedTable
 from tests.support import assert_same_rows, column, postings, session_settings
@@ -116,7 +116,7 @@ def test_csv_files_load_like_their_archived_lines_and_all_lines_add_up(spark, me
     assert f"Loaded {accepted} eval rows" in caplog.text
 
 
-def test_postings_survive_the_trip_through_a_database(spark, tmp_path):
+def test_postings_survive_the_trip_through_a_database(spark, tmp_path, monkeypatch):
     # Embedded Derby runs inside Spark's own process.
     url, options = "jdbc:derby:memory:tills;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
     first = datetime.date(2025, 1, 20)
@@ -125,9 +125,14 @@ def test_postings_survive_the_trip_through_a_database(spark, tmp_path):
     rows.toDF(*(name.upper() for name in rows.columns)).write.jdbc(url, "postings", properties=options)
 
     assert read_postings(spark, url, "postings", options, connections=4).rdd.getNumPartitions() == 4
+    ask = database._ask
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="changed while it was copied"):
+        patch.setattr(database, "_ask", lambda *query: (0,) if "COUNT" in query[-1] else ask(*query))
+        import_postings(spark, url, "postings", "imported", str(tmp_path / "table"), options)
+    assert not spark.catalog.tableExists("imported")
     assert_same_rows(import_postings(spark, url, "postings", "imported", str(tmp_path / "table"), options), rows)
     assert publish_view(spark, "store_performance", "imported").first().total_sales == -3
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(ValueError, match="already exists"):
         import_postings(spark, url, "postings", "imported", options=options)
 
     rows.drop("discount").write.jdbc(url, "partial_postings", properties=options)
@@ -158,6 +163,23 @@ def test_upserts_replace_by_key_ignore_replays_and_are_compacted(spark, tmp_path
     assert len({Path(name).parent for name in table.read().inputFiles()}) == 3
 
 
+@pytest.mark.parametrize("lost", [0, 1])
+def test_a_table_that_has_lost_a_batch_cannot_be_read(spark, tmp_path, lost):
+    table = KeyedTable(spark, str(tmp_path), spark.range(1).schema, ["id"])
+    for number in range(3):
+        table.upsert(spark.range(number, number + 1), number)
+    sorted(tmp_path.glob("*/_SUCCESS"))[lost].unlink()
+    with pytest.raises(FileNotFoundError, match=f"lost its batch {lost}"):
+        table.read()
+
+
+def test_lasting_outputs_lie_outside_the_scratch_folder_and_their_path_is_logged(spark, caplog):
+    folder = output_folder(spark, "models")
+    assert folder in caplog.text and folder.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    with session_settings(spark, {OUTPUT_ROOT: "/results"}):
+        assert output_folder(spark, "models").startswith("/results/models-")
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")

@@ -1,6 +1,7 @@
 """Streams reach the batch answer whatever the order of arrival, and survive stops and replays."""
 
 import shutil
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -8,12 +9,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfcast.plans import plain_sql, streams
-from shelfcast.sources.schemas import POSTINGS
+from shelfcast.plans import forecasts, plain_sql, streams
+from shelfcast.sources import files
+from shelfcast.sources.schemas import HOURLY, POSTINGS
 from shelfcast.sources.tables import stream_files
 from shelfcast.sources.versioned import VersionedTable
 from shelfcast.streaming.monitors import keep_store_stockouts
-from tests.support import assert_same_rows, column, run_sql, write_table
+from tests.support import assert_same_rows, column, hour, run_sql, series_rows, write_table
 
 
 def run_and_crash(monkeypatch, run, after_writing):
@@ -78,6 +80,41 @@ def test_each_csv_file_is_scored_exactly_once(spark, medium_data, tmp_path, monk
     assert VersionedTable(spark, str(tmp_path / "out" / "rejected")).read().count() == len(body) - result.count()
 
 
+def test_a_backlog_runs_as_stateless_batches_that_rewrite_only_their_own_dates(spark, tmp_path):
+    days = [hour(24 * day).date() for day in range(3)]
+    for number, dates in enumerate([[*days, None], days[1:2], days[1:2]]):
+        write_table(tmp_path / "raw_sales_data.parquet" / f"{number}.parquet", [{"dt": day} for day in dates], POSTINGS)
+    summary = streams.stream_hourly_summary(spark, str(tmp_path), str(tmp_path / "out"), files_per_batch=1)
+    assert column(summary, "transaction_count", "dt") == [1, 1, 3, 1]
+    assert sorted(len(list(batch.glob("part=*"))) for batch in (tmp_path / "out" / "table").iterdir()) == [1, 1, 4]
+    assert not (tmp_path / "out" / "progress" / "state").exists()
+
+
+def test_a_late_hour_rewrites_only_its_own_store_and_a_repeated_one_nothing(spark, tmp_path):
+    deliveries = [series_rows([2.0], 1, start=900) + series_rows([5.0], 2), series_rows([4.0]), series_rows([4.0])]
+    for number, rows in enumerate(deliveries):
+        write_table(tmp_path / "hourly_train.parquet" / f"{number}.parquet", rows, HOURLY)
+        table = streams.stream_series_forecasts(spark, str(tmp_path), str(tmp_path / "out"))
+    assert table.orderBy("store_id").select("n_hours", "pred_last", "pred_mean").collect() == [(2, 2, 3), (1, 5, 5)]
+    assert sorted(int(Path(name).parts[-3][:12]) for name in table.inputFiles()) == [0, 1]
+
+
+@pytest.mark.parametrize("job", [streams.stream_csv_scoring, forecasts.score_with_saved_model])
+def test_a_job_that_stops_while_saving_its_model_recovers(spark, small_data, tmp_path, monkeypatch, job):
+    write = files.write_json
+
+    def stop_at_the_last_file(spark, path, document):
+        if path.endswith("model.json"):
+            raise ConnectionError("stopped")
+        write(spark, path, document)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "write_json", stop_at_the_last_file)
+        job(spark, small_data, str(tmp_path))
+    assert list(tmp_path.glob("*/*/series/_SUCCESS"))
+    assert_same_rows(job(spark, small_data, str(tmp_path)), job(spark, small_data))
+
+
 def test_a_late_posting_clears_a_flag_in_a_running_stream(spark, tmp_path):
     inbox = tmp_path / "inbox"
     write_table(inbox / "first.parquet", [{"store_id": 1, "hours_stock_status": "[0 1]"}], POSTINGS)

@@ -1,4 +1,4 @@
-"""The command line: run a ready-made job, an experiment or a comparison, or score with a saved model."""
+"""The command line: run a ready-made job, the business report or experiments, or score with a saved model."""
 
 from __future__ import annotations
 
@@ -7,22 +7,22 @@ import inspect
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.experiments.feature_sets import FEATURE_SETS, FeatureSet, score_new_rows
+from shelfcast.analytics.reports import store_business_report
+from shelfcast.experiments.feature_sets import FEATURE_SETS, score_new_rows
 from shelfcast.experiments.leaderboard import leaderboard
-from shelfcast.experiments.runner import EXPERIMENT_MODELS, compare_models, run_experiment
+from shelfcast.experiments.runner import EXPERIMENT_MODELS
+from shelfcast.experiments.settings import ExperimentSettings
 from shelfcast.experiments.store import RunStore
 from shelfcast.models import model_names
-from shelfcast.operators.sampling import sample_fraction
 from shelfcast.plans import all_jobs
 from shelfcast.session import build_session
 from shelfcast.sources.database import import_postings
-from shelfcast.sources.scratch import materialize
-from shelfcast.sources.splits import Splits, read_parquet_and_csv_splits, read_parquet_splits
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,14 +44,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_jobs()[args.job](spark, args.data_dir, **args.options)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return store_business_report(spark, args.table, args.output_dir)
+
+
 def _experiment(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    run_experiment(_splits(spark, args), args.output_dir, args.model, args.settings, args.name, **_shared(args))
-    return leaderboard(RunStore(spark, args.output_dir).records())
+    settings = _settings(args)
+    settings.run(spark)
+    return leaderboard(RunStore(spark, settings.output_dir).records())
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    models = {name: args.settings.get(name, {}) for name in args.models}
-    return compare_models(_splits(spark, args), args.output_dir, models, args.name or "comparison", **_shared(args))
+    return _settings(args).compare(spark, {name: args.settings.get(name, {}) for name in args.models})
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -64,18 +68,13 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return import_postings(spark, args.url, args.table, args.catalog_table, args.location, args.options)
 
 
-def _splits(spark: SparkSession, args: argparse.Namespace) -> Splits:
-    if args.daily:
-        splits = read_parquet_and_csv_splits(spark, args.train, args.eval, rejects_path=f"{args.output_dir}/rejected")
-    else:
-        splits = read_parquet_splits(spark, args.train, args.eval)
-    if args.sample_fraction is None:
-        return splits
-    return Splits(*(materialize(sample_fraction(rows, args.sample_fraction), "sample") for rows in splits))
-
-
-def _shared(args: argparse.Namespace) -> dict[str, Any]:
-    return {"sample_size": args.sample_size, "features": FeatureSet(args.features, args.feature_options)}
+def _settings(args: argparse.Namespace) -> ExperimentSettings:
+    """The settings file, with the options that were given laid over it."""
+    options = {field.name: getattr(args, field.name, None) for field in fields(ExperimentSettings)}
+    try:
+        return ExperimentSettings(**args.config | {name: x for name, x in options.items() if x not in (None, {})})
+    except TypeError as error:
+        raise SystemExit(f"Incomplete or unknown settings: {error}") from error
 
 
 def _json(text: str) -> dict[str, Any]:
@@ -97,24 +96,31 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run a ready-made job on a data folder")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
-    run.add_argument("data_dir")
+    run.add_argument("data_dir", help="a data folder or, for a business job, catalog:<table>")
     run.add_argument("--options", help="the job's keyword arguments, such as output_dir", **as_json)
 
+    report = command("report", _report, "store every business view and answer, and show their control totals")
+    report.add_argument("table", help="the catalog table of till postings")
+    report.add_argument("output_dir")
+
     experiment = command("experiment", _experiment, "fit, score and save one model, and rank the folder's runs")
-    experiment.add_argument("--model", choices=model_names(), default="linear")
-    experiment.add_argument("--settings", help="changes to the model's defaults", **as_json)
+    experiment.add_argument("--model", choices=model_names(), help="linear by default")
+    experiment.add_argument("--settings", dest="model_settings", help="changes to the model's defaults", **as_json)
     compare = command("compare", _compare, "run several models on the same features, resuming after a stop")
     compare.add_argument("--models", nargs="+", choices=model_names(), default=EXPERIMENT_MODELS)
     compare.add_argument("--settings", help="changes to the defaults, by model name", **as_json)
     for sub in (experiment, compare):
-        sub.add_argument("--train", required=True, help="the training split, as Parquet")
-        sub.add_argument("--eval", required=True, help="the evaluation split, as Parquet or (with --daily) CSV")
-        sub.add_argument("--daily", action="store_true", help="the rows are days with stock vectors, not hours")
-        sub.add_argument("--output-dir", required=True, help="where models and run records are kept")
+        sub.add_argument("--config", help="any fields of ExperimentSettings; other options override them", **as_json)
+        sub.add_argument("--train", dest="train_path", help="the training split, as Parquet")
+        sub.add_argument("--eval", dest="eval_path", help="the evaluation split, as Parquet or (with --daily) CSV")
+        sub.add_argument("--daily", action="store_true", default=None, help="the rows are days with stock vectors")
+        sub.add_argument("--target", help="what the files call the amount, if not sale_amount")
+        sub.add_argument("--time", help="what the files call the date or hour, if not dt")
+        sub.add_argument("--output-dir", help="where models and run records are kept")
         sub.add_argument("--name", help="what the runs' names start with")
-        sub.add_argument("--sample-fraction", type=float, help="use this share of the rows of both splits")
-        sub.add_argument("--sample-size", type=int, help="train on this many randomly drawn rows")
-        sub.add_argument("--features", choices=FEATURE_SETS, default="full")
+        sub.add_argument("--sample-fraction", type=float, help="fit on this share of the training rows")
+        sub.add_argument("--sample-size", type=int, help="fit on this many randomly drawn rows")
+        sub.add_argument("--features", choices=FEATURE_SETS, help="full by default")
         sub.add_argument("--feature-options", help="lags and windows of the feature set", **as_json)
 
     score = command("score", _score, "build a saved model's features for new rows, and forecast them")

@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.columns import SALES, Panel, require_columns
-from shelfcast.functions.values import nan_to_null
+from shelfcast.functions.values import is_finite, nan_to_null
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """The rows with null in place of NaN in every floating-point column."""
-    floats = [field.name for field in rows.schema if isinstance(field.dataType, (T.DoubleType, T.FloatType))]
-    return rows.withColumns({name: nan_to_null(name) for name in floats}) if floats else rows
+    return rows.withColumns({name: nan_to_null(name) for name in _floats(rows)})
+
+
+def only_finite(rows: DataFrame) -> DataFrame:
+    """The rows with null in place of NaN and of either infinity."""
+    return rows.withColumns({name: F.when(is_finite(F.col(name)), F.col(name)) for name in _floats(rows)})
 
 
 def with_target(rows: DataFrame, panel: Panel = SALES) -> DataFrame:
@@ -31,3 +35,7 @@ def observations(rows: DataFrame, panel: Panel = SALES) -> DataFrame:
 
 def latest_time(rows: DataFrame, panel: Panel = SALES) -> datetime.date | None:
     return rows.agg(F.max(panel.time)).first()[0]
+
+
+def _floats(rows: DataFrame) -> list[str]:
+    return [field.name for field in rows.schema if isinstance(field.dataType, (T.DoubleType, T.FloatType))]

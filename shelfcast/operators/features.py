@@ -21,7 +21,7 @@ from shelfcast.functions import stock
 from shelfcast.functions.calendar import HOURS_PER_DAY, clock_time, cycle, hours_between, is_weekend
 from shelfcast.functions.values import flag, named, round_cents
 from shelfcast.functions.weighted import weighted_stddev
-from shelfcast.operators.cleaning import without_nan
+from shelfcast.operators.cleaning import only_finite, without_nan
 from shelfcast.operators.lookup import LookupTable
 from shelfcast.operators.rolling import STATISTICS, with_rolling
 from shelfcast.operators.series import over_series
@@ -120,7 +120,8 @@ def full_features(
     """Every row with its calendar, trend, entity, lag, rolling and interaction features.
 
     With the defaults, the 19 fact columns become 75. `stockout_lag_<k>` is the earlier stock status
-    itself, so 1 means in stock.
+    itself, so 1 means in stock. Restated rows, which share a time, are ordered by the target and then by
+    their other plain columns, nulls last, so that each gets the same history on every run.
     """
     require_columns(rows, panel.columns)
     rows = without_nan(with_numeric_stock(rows, average_vectors))
@@ -135,8 +136,10 @@ def full_features(
         return with_rolling(part.withColumns(lagged), window, panel.target, windows)
 
     time = clock_time(panel.time)
+    others = [f.name for f in rows.schema if isinstance(f.dataType, T.AtomicType) and f.name not in panel.columns]
+    order = [panel.time, *map(F.asc_nulls_last, [panel.target, *others])]
     return (
-        over_series(rows, with_history, max([*lags, *windows, 0]), panel)
+        over_series(rows, with_history, max([*lags, *windows, 0]), panel, order=order)
         .withColumns(calendar_features(time) | trend_features(time, shelves.agg(F.min("first")).scalar()))
         .withColumns({name: F.col(a) * F.col(b) for name, (a, b) in INTERACTIONS.items()})
     )
@@ -193,13 +196,20 @@ def leak_free_features(
 
 
 def next_hour_features(
-    splits: Splits, lags: Sequence[int] = LAGS, windows: Sequence[int] = WINDOWS, panel: Panel = SALES
+    splits: Splits,
+    lags: Sequence[int] = LAGS,
+    windows: Sequence[int] = WINDOWS,
+    panel: Panel = SALES,
+    finite_only: bool = False,
 ) -> Splits:
     """Each split's distinct hours with the inputs known ahead, and lags and means of earlier amounts.
 
     Evaluation rows look back over both splits. Training rows see training rows only, even where the
-    splits overlap in time, so evaluation amounts cannot reach a fitted model.
+    splits overlap in time, so evaluation amounts cannot reach a fitted model. With `finite_only`, an
+    infinity counts as missing, as NaN always does.
     """
+    if finite_only:
+        splits = Splits(*map(only_finite, splits))
     lookback = max([*lags, *windows, 0])
     with_history = partial(_with_earlier_amounts, panel=panel, lags=lags, windows=windows, statistics=["mean"])
     known = without_nan(splits.train.select(*panel.columns, *KNOWN_AHEAD))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfcast.columns import SALES, Panel
@@ -19,6 +19,7 @@ def over_series(
     lookback: int,
     panel: Panel = SALES,
     collapse: Callable[[DataFrame], DataFrame] | None = None,
+    order: Sequence[Column | str] | None = None,
 ) -> DataFrame:
     """Let `step` add columns with a window over each series, looking at most `lookback` rows back.
 
@@ -27,21 +28,21 @@ def over_series(
     task gets more than a block.
 
     `collapse` merges the rows of a series that share a time, before the window sees them. For
-    ordinary series it runs within the window's own shuffle.
+    ordinary series it runs within the window's own shuffle. `order` defaults to the panel's.
     """
-    spark, keys = rows.sparkSession, list(panel.keys)
+    spark, keys, order = rows.sparkSession, list(panel.keys), order or panel.order
     block_rows = max(group_rows(spark), lookback)
     lengths = rows.groupBy(*keys).agg(F.count("*").alias("_length"))
     overlong = LookupTable(lengths.where(F.col("_length") > block_rows), keys)
 
     def whole(series: DataFrame) -> DataFrame:
         gathered = collapse(series.repartition(*keys)) if collapse else series
-        return step(gathered, Window.partitionBy(*keys).orderBy(*panel.order))
+        return step(gathered, Window.partitionBy(*keys).orderBy(*order))
 
     def in_blocks(series: DataFrame) -> DataFrame:
         # Copies compress to nearly nothing, so tasks sized by bytes would gather them all again.
         tasks = tasks_for(spark, overlong.frame.agg(F.sum("_length")).first()[0])
-        numbered = number_rows(collapse(series) if collapse else series, [*keys, *panel.order], "_position", tasks)
+        numbered = number_rows(collapse(series) if collapse else series, [*keys, *order], "_position", tasks)
         blocks = _overlapping_blocks(numbered, block_rows, lookback).repartition(tasks, *keys, "_block")
         stepped = step(blocks, Window.partitionBy(*keys, "_block").orderBy("_position"))
         return stepped.where(F.col("_block") == F.col("_own_block")).drop("_position", "_own_block", "_block")

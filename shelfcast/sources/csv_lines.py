@@ -6,6 +6,7 @@ a list. So files are read as text, and each field is checked against its declare
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,17 +58,22 @@ def open_lines(
     )
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, strict: bool = False) -> ParsedLines:
+def parse_lines(
+    lines: DataFrame, schema: T.StructType, strict: bool = False, required: Sequence[str] = ()
+) -> ParsedLines:
     """Drop each file's first line, and divide the rest into typed rows and rejected lines.
 
     A line is a row if it has a comma-separated field for each column of `schema`, each optionally in
     double quotes, and each either empty (null) or a plain value of its type. A rejected line keeps its
     `file_name` and `line_text`; `bad_fields` names the columns that failed, or is `[field_count]`.
-    With `strict`, a date that cannot be read is an error.
+    With `strict`, a date that cannot be read is an error. So is a header that lacks a `required` column.
     """
+    lines = _with_header_marks(lines)
+    if required:
+        _fail_on_absent_column(lines.where("is_header"), required)
     text = F.col("line_text")
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, _QUOTED_FIELD, "$1")).otherwise(text)
-    fields = _without_headers(lines).select("file_name", text, F.split(unquoted, ",").alias("f"))
+    fields = lines.where("NOT is_header").select("file_name", text, F.split(unquoted, ",").alias("f"))
     typed = fields.selectExpr(
         "*", *(f"{_value_sql(index, field.dataType)} AS {quoted(field.name)}" for index, field in enumerate(schema))
     )
@@ -86,13 +92,20 @@ def parse_lines(lines: DataFrame, schema: T.StructType, strict: bool = False) ->
     return ParsedLines(parsed.where(is_row).select(*schema.names), rejected)
 
 
-def _without_headers(lines: DataFrame) -> DataFrame:
+def _with_header_marks(lines: DataFrame) -> DataFrame:
     if "line_no" in lines.columns:
-        return lines.where(F.col("line_no") > 1)
+        return lines.withColumn("is_header", F.col("line_no") <= 1)
     # A large file is read in several blocks; its header is the first line of the block at offset 0.
     numbered = materialize(lines.withColumn("id", F.monotonically_increasing_id()), "csv-text")
     headers = numbered.where(F.col("block_start") == 0).groupBy("file_name").agg(F.min("id").alias("header_id"))
-    return lookup(numbered, headers, ["file_name"]).where(F.col("id") != F.col("header_id"))
+    return lookup(numbered, headers, ["file_name"]).withColumn("is_header", F.col("id") == F.col("header_id"))
+
+
+def _fail_on_absent_column(headers: DataFrame, required: Sequence[str]) -> None:
+    absent = F.array_except(F.lit(list(required)), F.split(F.regexp_replace("line_text", _QUOTED_FIELD, "$1"), ","))
+    example = headers.select("file_name", absent.alias("absent")).where(F.size("absent") > 0).first()
+    if example is not None:
+        raise ValueError(f"Required columns are absent: {', '.join(example.absent)} (in {example.file_name})")
 
 
 def _value_sql(index: int, kind: T.DataType) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from shelfcast.columns import ID_COLUMNS, STOCK
+from shelfcast.columns import ID_COLUMNS, SALES, STOCK, Panel
 
 LONG, INT, DOUBLE, TEXT = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType()
 CLOCK_TIME = T.TimestampNTZType()
@@ -19,6 +19,12 @@ def struct_of(**fields: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in fields.items()])
 
 
+def with_panel_names(facts: T.StructType, panel: Panel) -> T.StructType:
+    """A fact schema whose time and target columns are called what the panel calls them."""
+    names = {SALES.time: panel.time, SALES.target: panel.target}
+    return T.StructType([T.StructField(names.get(field.name, field.name), field.dataType) for field in facts])
+
+
 def _fact_schema(time: T.DataType, stock: T.DataType) -> T.StructType:
     return struct_of(
         **dict.fromkeys(ID_COLUMNS, LONG),

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.columns import require_columns
 from shelfcast.sources import files
 from shelfcast.sources.csv_lines import open_lines, parse_lines
 from shelfcast.sources.schemas import DAILY, HOURLY
@@ -33,8 +35,11 @@ class Splits(NamedTuple):
         return cls(*(rows.where(F.col("split") == name).drop("split") for name in ("train", "eval")))
 
 
-def read_parquet_splits(spark: SparkSession, train_path: str, eval_path: str, schema: StructType = HOURLY) -> Splits:
-    return Splits(*(spark.read.schema(schema).parquet(path) for path in (train_path, eval_path)))
+def read_parquet_splits(
+    spark: SparkSession, train_path: str, eval_path: str, schema: StructType = HOURLY, required: Sequence[str] = ()
+) -> Splits:
+    """Read both splits from Parquet. A column that the files lack is null, or an error if it is `required`."""
+    return Splits(*(_read_parquet(spark, path, schema, required) for path in (train_path, eval_path)))
 
 
 def read_parquet_and_csv_splits(
@@ -44,17 +49,20 @@ def read_parquet_and_csv_splits(
     schema: StructType = DAILY,
     rejects_path: str | None = None,
     strict: bool = False,
+    required: Sequence[str] = (),
 ) -> Splits:
     """Read the training split from Parquet, and the evaluation split from CSV files with a header.
 
     Lines that are not well-formed give no row, and are kept as a table at `rejects_path` if that is
-    given. With `strict`, a date that cannot be read is an error instead.
+    given. With `strict`, a date that cannot be read is an error instead. So is a `required` column
+    that either split lacks.
     """
-    parsed = parse_lines(open_lines(spark, eval_path), schema, strict)
+    train = _read_parquet(spark, train_path, schema, required)
+    parsed = parse_lines(open_lines(spark, eval_path), schema, strict, required)
     if rejects_path:
         VersionedTable(spark, rejects_path).replace(parsed.rejected)
         log.info("Rejected lines are kept at %s", rejects_path)
-    return Splits(spark.read.schema(schema).parquet(train_path), parsed.rows)
+    return Splits(train, parsed.rows)
 
 
 def hourly_splits(spark: SparkSession, data_dir: str) -> Splits:
@@ -70,3 +78,9 @@ def daily_eval_path(spark: SparkSession, data_dir: str) -> str:
     """The data folder's `daily_eval` folder of CSV files or, without one, their archived lines."""
     folder = f"{data_dir}/daily_eval"
     return folder if files.exists(spark, folder) else table_path(data_dir, "daily_eval_lines")
+
+
+def _read_parquet(spark: SparkSession, path: str, schema: StructType, required: Sequence[str]) -> DataFrame:
+    if required:
+        require_columns(spark.read.parquet(path), required)
+    return spark.read.schema(schema).parquet(path)

@@ -66,14 +66,14 @@ def standardised(train: pd.DataFrame, other: pd.DataFrame) -> tuple[pd.DataFrame
     return (train - train.mean()) / spread, (other - train.mean()) / spread
 
 
-def solve_linear(model: str, inputs: pd.DataFrame, target: pd.Series) -> np.ndarray:
+def solve_linear(model: str, inputs: pd.DataFrame, target: pd.Series, alpha: float = 1.0) -> np.ndarray:
     """The coefficients on standardised inputs; the intercept is then the target's mean."""
     x, y = inputs.to_numpy(), (target - target.mean()).to_numpy()
     if model == "linear":
         return np.linalg.lstsq(x, y, rcond=1e-9)[0]
     if model == "ridge":
-        return np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ y)
-    absolute, squared = {"lasso": (1.0, 0.0), "elasticnet": (0.5, 0.5)}[model]
+        return np.linalg.solve(x.T @ x + alpha * np.eye(x.shape[1]), x.T @ y)
+    absolute, squared = {"lasso": (alpha, 0.0), "elasticnet": (alpha / 2, alpha / 2)}[model]
     gram, pull = x.T @ x / len(y), x.T @ y / len(y)
     step = 1 / (np.linalg.norm(gram, 2) + squared)
     weights = np.zeros(x.shape[1])

@@ -2,13 +2,16 @@
 
 import json
 import logging
+from dataclasses import replace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast import cli
 from shelfcast.experiments.feature_sets import GIVEN, FeatureSet, score_new_rows
-from shelfcast.experiments.runner import EXPERIMENT_MODELS, run_experiment
+from shelfcast.experiments.runner import EXPERIMENT_MODELS, Setup, _Workbench, compare_models, run_experiment
+from shelfcast.experiments.settings import ExperimentSettings
 from shelfcast.experiments.store import RunStore
 from shelfcast.models import TreeForecaster, load_model
 from shelfcast.plans import all_jobs, experiments
@@ -33,7 +36,7 @@ def test_a_run_saves_a_working_model_and_a_record_beside_earlier_ones(spark, pla
     assert (naive.model_name, naive.feature_importance) == ("naive", [])
     assert ridge.run_name == run.name and run.name.startswith("Café ../trial_")
     assert json.loads(ridge.model_config)["alpha"] == 5
-    assert 470 < ridge.n_train_samples <= 500 and ridge.n_features == len(ridge.feature_importance)
+    assert ridge.n_train_samples == 500 and ridge.n_features == len(ridge.feature_importance)
     assert ridge.train_metrics.mase is None and None not in ridge.eval_metrics and ridge.training_time_seconds > 0
     errors = run.predictions.dropna().selectExpr("avg(abs(prediction - sale_amount))", "count(*)").first()
     assert (ridge.eval_metrics.mae, ridge.n_eval_samples) == pytest.approx(tuple(errors))
@@ -69,6 +72,53 @@ def test_a_global_model_runs_on_daily_files_with_stock_vectors(spark, small_data
     assert run.scores["eval"]["n_observations"] > 0 and "sale_amount_rolling_mean_7" in run.model.feature_importance()
 
 
+def test_forecasts_return_every_amount_unchanged_nan_included(spark, planted_data):
+    forecasts = experiments.experiment_ridge(spark, planted_data).drop("prediction")
+    assert not forecasts.where(F.isnan("sale_amount")).isEmpty()
+    assert_same_rows(forecasts, hourly_splits(spark, planted_data).evaluation.select(*forecasts.columns))
+
+
+def test_sampling_changes_neither_the_features_of_a_row_nor_the_scale_of_its_error(spark, planted_data):
+    splits = hourly_splits(spark, planted_data)
+    whole, sampled = (_Workbench(splits, setup) for setup in (Setup(LIGHT), Setup(LIGHT, sample_size=200)))
+    assert sampled.train.n_rows == 200 and sampled.train.rows.exceptAll(whole.train.rows).isEmpty()
+    assert sampled.naive_error == pytest.approx(whole.naive_error)
+
+
+def test_copies_do_not_shrink_the_scale_of_next_hour_errors(spark, planted_data):
+    train, evaluation = hourly_splits(spark, planted_data)
+    setup = Setup(FeatureSet("next_hour"))
+    once, twice = (_Workbench(Splits(rows, evaluation), setup).naive_error for rows in (train, train.union(train)))
+    assert twice == pytest.approx(once)
+
+
+def test_a_comparison_resumes_neither_from_sampled_runs_nor_from_other_inputs(spark, planted_data, tmp_path):
+    splits, store = hourly_splits(spark, planted_data), RunStore(spark, str(tmp_path))
+    for options in ({"sample_fraction": 0.1}, {}, {"inputs": ["elsewhere"]}, {}):
+        assert compare_models(splits, store.folder, {"naive": {}}, features=GIVEN, **options).count() == 1
+    sampled, whole, other = column(store.records(), "n_train_samples", "saved_at")
+    assert 5 * sampled < whole == other
+
+
+def test_other_target_and_time_names_change_no_forecast(spark, small_data, tmp_path, caplog):
+    names = {"sale_amount": "units", "dt": "day"}
+    train = daily_splits(spark, small_data).train.withColumnsRenamed(names)
+    train.union(train.limit(1).withColumn("store_id", F.lit(None))).write.parquet(str(tmp_path / "train"))
+    lines = pd.read_parquet(f"{small_data}/daily_eval_lines.parquet").query("line_no > 1").line_text
+    (tmp_path / "eval.csv").write_text("\n".join([",".join(train.columns), *lines]), "utf-8")
+    paths = (str(tmp_path / name) for name in ("train", "eval.csv", "out"))
+    settings = ExperimentSettings(*paths, daily=True, target="units", time="day", model="ridge")
+
+    run, usual = settings.run(spark), run_experiment(daily_splits(spark, small_data), settings.output_dir, "ridge")
+    assert "units_lag_7" in run.model.feature_importance() and "train rows lack one of" in caplog.text
+    expected = usual.predictions.withColumn("dt", F.col("dt").cast("timestamp_ntz")).withColumnsRenamed(names)
+    assert_same_rows(run.predictions, expected, tolerance=1e-6)
+    with pytest.raises(ValueError, match="absent: sold"):
+        replace(settings, target="sold").run(spark)
+    with pytest.raises(ValueError, match="absent: day, units"):
+        replace(settings, eval_path=f"{small_data}/daily_eval_lines.parquet").run(spark)
+
+
 def test_unusable_requests_fail_without_leaving_a_record(spark, planted_data, tmp_path):
     train, evaluation = hourly_splits(spark, planted_data)
     for rows, model, message in [
@@ -130,9 +180,9 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_data, tmp_path, capsy
 
 def test_the_command_line_trains_from_a_settings_file_and_scores(spark, planted_data, tmp_path, capsys):
     train, evaluation = (f"{planted_data}/hourly_{split}.parquet" for split in ("train", "eval"))
-    (tmp_path / "settings.json").write_text('{"strategy": "drift"}')
-    files = ["--train", train, "--eval", evaluation, "--output-dir", str(tmp_path), "--name", "nightly"]
-    cli.main(["experiment", "--model", "naive", "--settings", str(tmp_path / "settings.json"), *files])
+    (tmp_path / "settings.json").write_text(json.dumps({"train_path": train, "model": "naive", "name": "weekly"}))
+    options = ["--eval", evaluation, "--output-dir", str(tmp_path), "--settings", '{"strategy": "drift"}']
+    cli.main(["experiment", "--config", str(tmp_path / "settings.json"), "--name", "nightly", *options])
     assert "nightly_" in capsys.readouterr().out
 
     [model_path] = map(str, (tmp_path / "models").iterdir())

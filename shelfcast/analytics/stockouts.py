@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from shelfcast.analytics.views import RISKY_STOCKOUT_RATE, stockout_rate
 from shelfcast.columns import SALES, STOCK, Panel
 from shelfcast.functions import stock
-from shelfcast.functions.values import flag
+from shelfcast.functions.calendar import plus_hours
+from shelfcast.functions.values import flag, nan_to_null, quoted
 from shelfcast.functions.weighted import weighted_count, weighted_mean, weighted_sum
 from shelfcast.operators.cleaning import with_target
 from shelfcast.operators.lookup import lookup
 from shelfcast.operators.ordering import highest_first
 from shelfcast.operators.reshape import explode_slots, with_slot_counts
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import checkpoint, materialize
 
 
 def by_stock_state(postings: DataFrame) -> DataFrame:
@@ -85,9 +86,11 @@ def in_peak_hours(postings: DataFrame, limit: int = 10) -> DataFrame:
 
     An hour of the day is a peak hour if its mean amount beats the mean of all postings.
     """
-    average = postings.agg(F.avg("sale_amount")).scalar()
-    hours = postings.where(F.col("hours_sale").isNotNull()).groupBy("hours_sale")
-    peaks = hours.agg(F.avg("sale_amount").alias("peak_mean")).where(F.col("peak_mean") > average)
+    tallies = F.sum("sale_amount").alias("sales"), F.count("sale_amount").alias("amounts")
+    hours = checkpoint(postings.groupBy("hours_sale").agg(*tallies))
+    average = hours.agg(F.try_divide(F.sum("sales"), F.sum("amounts"))).scalar()
+    means = hours.select("hours_sale", F.try_divide("sales", "amounts").alias("peak_mean"))
+    peaks = means.where(F.col("hours_sale").isNotNull() & (F.col("peak_mean") > average))
     posted_in_peak = lookup(postings, peaks, ["hours_sale"]).where(F.col("peak_mean").isNotNull())
     products = with_slot_counts(posted_in_peak).groupBy("product_id").agg(F.sum("n_out").alias("stockout_hours"))
     affected = products.where(F.col("stockout_hours") > 0)
@@ -150,6 +153,41 @@ def censored_demand(hours: DataFrame, panel: Panel = SALES) -> DataFrame:
     )
 
 
+def episodes(hours: DataFrame, panel: Panel = SALES) -> DataFrame:
+    """One row per run of out hours that follow each other without a gap or another status.
+
+    `end_dt` is an hour after the last of them, and `restocked` tells whether the series is then seen in
+    stock. Copies are merged before the rows are gathered by series, so however many rows a series has,
+    its task gets one for each hour of the calendar at most.
+    """
+    time, one_hour = F.col(panel.time), F.lit(1)
+    distinct = hours.groupBy(*panel.keys, time).agg(
+        F.max(STOCK).alias("status"),
+        F.max(nan_to_null("discount")).alias("discount"),
+        F.max(nan_to_null(panel.target)).alias("amount"),
+    )
+    series, is_out = Window.partitionBy(*panel.keys).orderBy(time), F.col("status") == stock.OUT
+    goes_on = F.lag(is_out).over(series) & (plus_hours(F.lag(time).over(series), one_hour) == time)
+    an_hour_later = (
+        f"PARTITION BY {', '.join(map(quoted, panel.keys))} ORDER BY {quoted(panel.time)} "
+        "RANGE BETWEEN INTERVAL '1' HOUR FOLLOWING AND INTERVAL '1' HOUR FOLLOWING"
+    )
+    marked = distinct.withColumns(
+        {
+            "begins": F.when(~goes_on.eqNullSafe(True), time),
+            "next_status": F.expr(f"max(status) OVER ({an_hour_later})"),
+        }
+    )
+    out_hours = marked.withColumn("start_dt", F.max("begins").over(series)).where(is_out)
+    return out_hours.groupBy(*panel.keys, "start_dt").agg(
+        plus_hours(F.max(time), one_hour).alias("end_dt"),
+        F.count("*").alias("stockout_hours"),
+        F.count_if(F.col("discount") > 0).alias("promo_hours"),
+        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("sales_during_stockout"),
+        flag(F.max_by("next_status", time) == stock.IN).alias("restocked"),
+    )
+
+
 def _slot_totals(postings: DataFrame, grain: Sequence[str], more_slots_than: int) -> DataFrame:
     groups = with_slot_counts(postings).groupBy(*grain)
     totals = groups.agg(F.sum("n_slots").alias("total_hours"), F.sum("n_out").alias("stockout_hours"))

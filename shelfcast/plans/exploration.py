@@ -47,6 +47,11 @@ def censored_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockouts.censored_demand(_hours(spark, data_dir))
 
 
+def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken stockout of a product in a store: its start, its length, and whether a restock ended it."""
+    return stockouts.episodes(_hours(spark, data_dir))
+
+
 def approx_dimension_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cheap estimates of how many stores, products, series and series-days the postings cover."""
     return profiling.approx_dimension_counts(read_table(spark, data_dir, "raw_sales_data"))

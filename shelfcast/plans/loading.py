@@ -7,12 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.analytics import profiling
+from shelfcast.analytics import outliers, profiling
+from shelfcast.columns import SALES
 from shelfcast.functions.calendar import clock_time
 from shelfcast.operators import sampling
 from shelfcast.operators.cleaning import without_nan
 from shelfcast.operators.reshape import explode_slots
-from shelfcast.sources.scratch import new_folder
+from shelfcast.sources.outputs import output_folder
 from shelfcast.sources.splits import daily_splits, hourly_splits
 from shelfcast.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def load_splits(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     CSV lines that are not well-formed go to the table `<output_dir>/rejected`. With `strict`, an
     unreadable date stops the job.
     """
-    output_dir = output_dir or new_folder(spark, "load")
+    output_dir = output_folder(spark, "load", output_dir)
     rows = without_nan(daily_splits(spark, data_dir, f"{output_dir}/rejected", strict).stacked())
     for split, count, first, last in rows.groupBy("split").agg(F.count("*"), F.min("dt"), F.max("dt")).collect():
         log.info("Loaded %d %s rows, dated %s to %s", count, split, first, last)
@@ -42,6 +43,18 @@ def validate_training_input(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.validate_training_input(read_table(spark, data_dir, "daily_train"))
 
 
+def screen_sales_outliers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = 3.0
+) -> DataFrame:
+    """A verdict on every training hour: kept, or quarantined for a missing or extreme amount.
+
+    The two groups of rows replace the tables `<output_dir>/kept` and `<output_dir>/quarantine`.
+    """
+    hours = read_table(spark, data_dir, "hourly_train")
+    screened = outliers.quarantine_outliers(hours, output_folder(spark, "screening", output_dir), threshold)
+    return screened.select(*SALES.columns, *outliers.SCREENING_COLUMNS)
+
+
 def stock_slot_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A row for each hour of each daily stock vector, for analyses that expect a single flag."""
     slots = explode_slots(read_table(spark, data_dir, "daily_train"))

@@ -20,9 +20,6 @@ SCHEMAS = {
 # The text's hash keeps documents apart whose id is null or was used twice.
 KEY = ("doc_id", "text_hash")
 
-# A word, wherever words are separated by ASCII white space alone.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import array_literal
-from shelfcast.llm.documents import SPACED_WORD, text_or_empty, unpacked, whole_row
+from shelfcast.llm.documents import text_or_empty, unpacked, whole_row
 from shelfcast.operators.lookup import LookupTable, lookup
 from shelfcast.operators.ordering import number_rows
 from shelfcast.sources.scratch import checkpoint
 
+# In Java, only ASCII white space ends such a word.
+_WORD = r"\S+"
 _STRATUM = ("source", "band")
 _BANDS_PER_DOUBLING = 2
 # Sums of decimals, unlike sums of doubles, do not depend on the order of the rows.
@@ -87,7 +89,7 @@ class ParetoMixer:
 
     def _sized(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), "doc_id", "source", "text"), 12)
-        size = F.regexp_count(text_or_empty(), F.lit(SPACED_WORD)).cast("long")
+        size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
         sized = docs.select(*carried, "source", size.alias("size"), ((draw + 0.5) / 2.0**52).alias("uniform"))
         return sized.withColumn("preference", F.try_divide("size", F.col("size") + self.stub_words))
 

@@ -21,7 +21,7 @@ def spark(tmp_path_factory):
         "shelfcast-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "8g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",

@@ -85,7 +85,8 @@ def fit_from_document_labels(docs: DataFrame, labels: DataFrame, docs_per_class:
     clean, toxic = (by_id.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")) for label in (0, 1))
     chosen = F.broadcast(clean.limit(docs_per_class).union(toxic.limit(docs_per_class)))
     sample = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return fit_tagger(label_tokens(materialize(sample, "toxicity-sample")))
+    # Stored between the two steps, so that no task needs two Python workers at once.
+    return fit_tagger(materialize(label_tokens(materialize(sample, "toxicity-sample")), "toxic-spans"))
 
 
 def fit_tagger(labelled: DataFrame, snippets_per_class: int = 10_000, penalty: float = 0.1) -> ToxicityTagger:

@@ -34,14 +34,17 @@ _COSINES_AT_ONCE = 1 << 18
 class LeakSettings:
     """What makes a passage a candidate, and a candidate a leak.
 
-    A passage is a candidate if its cosine reaches `min_cosine`, on a scale where an exact copy has 1. It is
-    a leak if it keeps `copy_share` of the item's words in order, or `paraphrase_share` of them and the
-    answer too. An item longer than `excerpt_words` is judged by the excerpt around the close passage.
+    A passage is a candidate if its cosine reaches `min_cosine`, on a scale where an exact copy has 1, and
+    it has `min_overlap` of the terms of the item's passage, weighted by IDF. It is a leak if it keeps
+    `copy_share` of the item's words in order, or `paraphrase_share` of them and the answer too.
+
+    An item longer than `excerpt_words` is judged by the excerpt around the close passage.
     Without an answer of its own, an item's last `closing_words` stand for it. Items of fewer than
     `min_item_words` could be anyone's words, and match nothing.
     """
 
     min_cosine: float = 0.3
+    min_overlap: float = 0.25
     copy_share: float = 0.7
     paraphrase_share: float = 0.5
     excerpt_words: int = 64
@@ -99,6 +102,7 @@ class BenchmarkSearch:
         vectors = space.embed(passages)[wanted]
         self._queries = np.ascontiguousarray((vectors / (vectors**2).sum(axis=1, keepdims=True).clip(1e-12)).T)
         self._query_item, self._query_word = passages.text[wanted].tolist(), passages.first_word[wanted].tolist()
+        self._query_terms = passages.terms(wanted)
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Each close pair of a passage and a query passage, with its cosine.
@@ -110,8 +114,9 @@ class BenchmarkSearch:
         step = _COSINES_AT_ONCE // max(self._queries.shape[1], 1) + 1
         for start in range(0, len(vectors), step):
             cosines = vectors[start : start + step] @ self._queries
-            for cell in np.flatnonzero(cosines >= self._settings.min_cosine).tolist():
-                row, query = divmod(cell, cosines.shape[1])
+            rows, queries = np.divmod(np.flatnonzero(cosines >= self._settings.min_cosine), cosines.shape[1])
+            sharing = self._overlaps(passages.terms(start + rows), queries) >= self._settings.min_overlap
+            for row, query in zip(rows[sharing].tolist(), queries[sharing].tolist()):
                 yield start + row, query, round(float(cosines[row, query]), 3)
 
     def leaks(self, chunk: pa.RecordBatch) -> Columns:
@@ -124,6 +129,14 @@ class BenchmarkSearch:
         keys = [[chunk[name][text].as_py() for name in KEY] for text, _ in best]
         return list(zip(*((*key, self._item_ids[item], *leak) for key, ((_, item), leak) in zip(keys, best.items()))))
 
+    def _overlaps(self, terms: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The share of each query's terms that stand in the row beside it. Far cheaper than a subsequence."""
+        wanted = self._query_terms[queries]
+        present, weights = np.zeros(wanted.shape, bool), self._space.idf[wanted]
+        for column in terms.T:
+            present |= wanted == column[:, None]
+        return (weights * present).sum(axis=1) / weights.sum(axis=1)
+
     def _verify(self, words: Words, text: int, first_word: int, query: int, cosine: float) -> Leak | None:
         """Compare the item's excerpt with the stretch of the document where the close passage puts it."""
         settings, stride = self._settings, self._space.settings.stride

@@ -44,8 +44,9 @@ class Passages:
         stride = settings.stride
         per_text = np.where(words.counts > 0, np.maximum(-(-words.counts // stride), 2), 0)
         text_starts = np.cumsum(per_text) - per_text
-        terms = np.zeros(per_text.sum() * stride, np.min_scalar_type(settings.n_terms - 1))
-        terms[(text_starts * stride)[words.text] + words.position] = 1 + words.hashes % np.uint64(settings.n_terms - 1)
+        places = np.arange(len(words)) + np.repeat(text_starts * stride - words.bounds[:-1], words.counts)
+        terms = np.full(per_text.sum() * stride, _NO_TERM, np.int32)
+        terms[places] = 1 + ((words.hashes >> 32) * (settings.n_terms - 1) >> 32)
         self.halves = np.sort(terms.reshape(-1, stride), axis=1)
         self.halves[:, 1:] *= self.halves[:, 1:] != self.halves[:, :-1]
         self.half_text = np.repeat(np.arange(len(per_text)), per_text)
@@ -53,6 +54,11 @@ class Passages:
         self.text = self.half_text[self.first_half]
         self.first_word = (self.first_half - text_starts[self.text]) * stride
 
+    def terms(self, passages: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """A sorted row of terms for each passage. A term of both halves stands twice."""
+        first = self.first_half[passages]
+        return np.sort(np.hstack([self.halves[first], self.halves[first + 1]]), axis=1)
+
 
 class TfIdf:
     """The passages' TF-IDF rows, of length 1 unless empty, as a matrix that can be multiplied from either side.
@@ -61,7 +67,7 @@ class TfIdf:
     """
 
     def __init__(self, passages: Passages, idf: np.ndarray):
-        self._first, self._halves, self._idf = passages.first_half, passages.halves, idf
+        self._passages, self._first, self._halves, self._idf = passages, passages.first_half, passages.halves, idf
         weights = idf.take(passages.halves)
         self._counted = weights > 0
         self._terms = passages.halves[self._counted]
@@ -69,8 +75,9 @@ class TfIdf:
 
     @cached_property
     def _inverse_lengths(self) -> np.ndarray:
-        both = np.sort(np.hstack([self._halves[self._first], self._halves[self._first + 1]]), axis=1)
-        passage, place = np.nonzero((both[:, 1:] == both[:, :-1]) & (both[:, 1:] != _NO_TERM))
+        both = self._passages.terms()
+        twice = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] != _NO_TERM)
+        passage, place = np.divmod(np.flatnonzero(twice), twice.shape[1])
         in_both = np.bincount(passage, self._idf[both[passage, place]] ** 2, len(both))
         squares = self._squares[self._first] + self._squares[self._first + 1] + 2 * in_both
         return (1 / np.sqrt(np.where(squares > 0, squares, 1))).astype(np.float32)[:, None]
@@ -87,7 +94,8 @@ class TfIdf:
         """Add A.T @ dense to `total`, whose rows remain to be multiplied by their terms' IDF."""
         scaled = np.zeros((len(self._halves) + 1, dense.shape[1]), np.float32)
         scaled[self._first + 1] = dense * self._inverse_lengths
-        by_term = np.nonzero(self._counted)[0][np.argsort(self._terms, kind="stable")]
+        order = np.argsort(self._terms.astype(np.min_scalar_type(len(total))), kind="stable")
+        by_term = np.repeat(np.arange(len(self._halves)), self._counted.sum(axis=1))[order]
         _add_rows(total, np.bincount(self._terms, minlength=len(total)), by_term, scaled[:-1] + scaled[1:])
 
 

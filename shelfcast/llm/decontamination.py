@@ -38,9 +38,9 @@ class LeakSettings:
     it has `min_overlap` of the terms of the item's passage, weighted by IDF. It is a leak if it keeps
     `copy_share` of the item's words in order, or `paraphrase_share` of them and the answer too.
 
-    An item longer than `excerpt_words` is judged by the excerpt around the close passage.
-    Without an answer of its own, an item's last `closing_words` stand for it. Items of fewer than
-    `min_item_words` could be anyone's words, and match nothing.
+    An item longer than `excerpt_words` is judged by the excerpt around the close passage. Without an answer
+    of its own, an item's last `closing_words` stand for it. Items of fewer than `min_item_words` could be
+    anyone's words, and match nothing.
     """
 
     min_cosine: float = 0.3
@@ -73,10 +73,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = checkpoint(benchmark.select("item_id", "text", answer.cast("string").alias("answer")).distinct())
     space = fit_latent_space(docs, items, settings.space)
-    n_blocks = 1 + (items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0) // settings.block_bytes
-    found = []
-    for block in range(n_blocks):
-        search = BenchmarkSearch(items.where(F.pmod(F.xxhash64("item_id"), n_blocks) == block).toArrow(), space, settings)
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")))).first()[0] or 0
+    n_blocks, found = 1 + n_bytes // settings.block_bytes, []
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64(*items.columns), n_blocks) == number)
+        search = BenchmarkSearch(block.toArrow(), space, settings)
         found.append(checkpoint(map_chunks(keyed(docs, "text"), search.leaks, _LEAKS)))
     return reduce(DataFrame.union, found).distinct()
 

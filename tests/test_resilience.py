@@ -4,15 +4,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfcast.plans import all_jobs
-from tests.support import assert_same_rows
-
-
-def lose_the_executor(spark):
-    """Forget all shuffle output and cached blocks, as Spark does when their executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in list(spark._jsc.getPersistentRDDs().keySet()):
-        environment.blockManager().master().removeRdd(rdd, True)
+from tests.support import assert_same_rows, lose_the_executor
 
 
 @pytest.mark.parametrize("name", ["model_leaderboard", "light_feature_table", "sample_fixed_size", "naive_forecasts"])

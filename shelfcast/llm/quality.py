@@ -37,6 +37,7 @@ class Cascade:
         """The documents with `kept`, and the rule they were `rejected_by`; later rules never see them.
 
         Each function in `report` adds a bigint column for every document, and shares its work with the rules.
+        A null text is judged as an empty one, and every row by itself, repeated or not.
         """
         report = dict(report or {})
 

@@ -53,7 +53,7 @@ def count_tokens(
 
     Null becomes empty, and `normalise` may change the text further; what it returns is both digested and
     counted. No begin or end token is added, nothing is truncated or padded, and special strings in a text
-    are handled as the tokenizer's library does by default.
+    are handled as the tokenizer's library does by default. Every row is returned, repeated or not.
     """
     update_cache(docs, tokenizer, cache_dir, normalise)
     counts = _stored(docs, tokenizer, cache_dir).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))

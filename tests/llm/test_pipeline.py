@@ -1,10 +1,12 @@
 """Every stage's decisions take effect, clean documents pass, and odd or empty input gets through."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from shelfcast.sources.scratch import materialize
 from tests.llm.corpus import as_data_folder, documents, ids, odd_documents, prose, table
+from tests.support import lose_the_executor
 
 ITEM = prose(7000, 40)
 
@@ -25,7 +27,15 @@ def through_the_stages(spark, docs, data_dir):
         yield (docs := materialize(stage(spark, docs, data_dir), name))
 
 
-def test_the_pipeline_drops_what_is_planted_and_redacts_the_secret(spark, data_dir):
+def test_the_pipeline_drops_what_is_planted_even_if_the_executor_is_lost_at_every_step(spark, data_dir, monkeypatch):
+    checkpoint = DataFrame.checkpoint
+
+    def checkpoint_and_lose(rows):
+        pinned = checkpoint(rows)
+        lose_the_executor(spark)
+        return pinned
+
+    monkeypatch.setattr(DataFrame, "checkpoint", checkpoint_and_lose)
     mix = corpus_pipeline.run(spark, data_dir)
     assert ids(mix) == [*range(100), 132]
     assert mix.where("doc_id = 132").first().text == f"{prose(301)} [REDACTED]"

@@ -114,7 +114,7 @@ class LatentSpace:
 
 
 def fit_latent_space(docs: DataFrame, queries: DataFrame, settings: SpaceSettings = SpaceSettings()) -> LatentSpace:
-    """Fit on the `text` of all documents and all queries, in three passes plus one per power iteration.
+    """Fit on the `text` of all documents and all queries, in two passes plus one per power iteration.
 
     The queries' passages together weigh as much as the corpus's, so that the space describes what will be
     searched for, however large the corpus is.
@@ -123,32 +123,24 @@ def fit_latent_space(docs: DataFrame, queries: DataFrame, settings: SpaceSetting
     idf, side_weights = _term_statistics(texts, settings)
     width = settings.rank + _OVERSAMPLING
 
-    def rows_of(chunk: pa.RecordBatch) -> tuple[TfIdf, np.ndarray]:
-        passages = Passages(Words(as_strings(chunk["text"])), settings)
-        return TfIdf(passages, idf), side_weights[chunk["side"].to_numpy()[passages.text], None]
-
-    def power_step(dense: np.ndarray) -> np.ndarray:
-        def add(total: np.ndarray, chunk: pa.RecordBatch) -> None:
-            matrix, weights = rows_of(chunk)
-            matrix.add_transposed_times(total, matrix.times(dense) * weights)
+    def power_step(probe: np.ndarray) -> np.ndarray:
+        """A'A @ probe, in one pass."""
+        weighted = idf[:, None] * probe
 
-        return idf[:, None] * sum_chunks(texts, add, dense.shape, np.float32)
-
-    def gram_matrix(dense: np.ndarray) -> np.ndarray:
         def add(total: np.ndarray, chunk: pa.RecordBatch) -> None:
-            matrix, weights = rows_of(chunk)
-            projected = matrix.times(dense) * np.sqrt(weights)
-            total += projected.T @ projected
+            passages = Passages(Words(as_strings(chunk["text"])), settings)
+            matrix, weights = TfIdf(passages, idf), side_weights[chunk["side"].to_numpy()[passages.text], None]
+            matrix.add_transposed_times(total, matrix.times(weighted) * weights)
 
-        return sum_chunks(texts, add, (width, width), np.float64)
+        return idf[:, None] * sum_chunks(texts, add, weighted.shape, np.float32)
 
-    basis = np.random.default_rng(settings.seed).standard_normal((settings.n_terms, width), np.float32)
-    for _ in range(1 + settings.power_iterations):
-        basis = _orthonormal(power_step(idf[:, None] * basis))
-    basis *= idf[:, None]
-    squares, rotation = np.linalg.eigh(gram_matrix(basis))
-    leading = np.argsort(-squares)[: settings.rank]
-    return LatentSpace(settings, idf, basis @ rotation[:, leading].astype(np.float32), np.sqrt(squares[leading].clip(0)))
+    probe = np.random.default_rng(settings.seed).standard_normal((settings.n_terms, width), np.float32)
+    for _ in range(settings.power_iterations):
+        probe = _left_singular(power_step(probe))[0]
+    image = power_step(probe)
+    # The Nyström form: A'A is close to F F' for this thin F, which spares the usual last pass over A.
+    vectors, values = _left_singular(image @ _inverse_root(probe.T @ image)[0])
+    return LatentSpace(settings, idf, idf[:, None] * vectors[:, : settings.rank], values[: settings.rank])
 
 
 def _term_statistics(texts: DataFrame, settings: SpaceSettings) -> tuple[np.ndarray, np.ndarray]:
@@ -166,12 +158,17 @@ def _term_statistics(texts: DataFrame, settings: SpaceSettings) -> tuple[np.ndar
     return idf.astype(np.float32), (1 / np.maximum(halves, 1)).astype(np.float32)
 
 
-def _orthonormal(columns: np.ndarray) -> np.ndarray:
-    """An orthonormal basis of the columns' span, filled up with zero columns if they are dependent."""
-    precise = columns.astype(np.float64)
-    squares, rotation = np.linalg.eigh(precise.T @ precise)
-    scale = np.where(squares > 1e-10 * squares.max(), squares, np.inf) ** -0.5
-    return (precise @ (rotation * scale)).astype(np.float32)
+def _left_singular(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A thin matrix's left singular vectors and values, largest first, filled up with zeros beyond its rank."""
+    whitening, values = _inverse_root(columns.T @ columns)
+    return columns @ whitening, values
+
+
+def _inverse_root(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A symmetric matrix's eigenvectors, each divided by the root of its value, and those roots, largest first."""
+    squares, vectors = (part[..., ::-1] for part in np.linalg.eigh(gram))
+    roots = np.sqrt(np.where(squares > 1e-6 * squares[0], squares, 0))
+    return vectors / np.where(roots > 0, roots, np.inf), roots
 
 
 def _add_rows(total: np.ndarray, counts: np.ndarray, indices: np.ndarray, dense: np.ndarray) -> None:

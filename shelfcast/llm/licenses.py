@@ -18,8 +18,9 @@ from shelfcast.llm.documents import KEY, keyed, text_or_empty
 from shelfcast.llm.license_templates import TEMPLATES, Template
 from shelfcast.operators.lookup import lookup
 
-# A word is a run of ASCII letters, digits and characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters beyond ASCII. The other characters are listed one
+# by one, which Java tests with a single table look-up, and several times faster than ranges.
+WORD = "[^" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 # Templates are broadcast, and each of a template's words is spelt as one of 20,000 ideographs.
 _MOST_WORDS = 200_000

@@ -95,8 +95,8 @@ def fit_language_filters(
         draw = F.pmod(F.xxhash64("doc_id", "text"), array_literal((size for _, size in sizes), "bigint")[language])
         sample = labelled.where(draw < docs_per_language).select(language.alias("language"), "text").distinct()
         typical = _typical_grams(sample.sortWithinPartitions("language"), gram_sizes, min_share, min_ratio)
-        for index, packed in typical.groupBy("language").applyInArrow(_filter, "language int, bits binary").collect():
-            bits = np.unpackbits(np.frombuffer(packed, np.uint8))
+        for index, packed in enumerate(_packed_filters(typical, len(languages))):
+            bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
             masks[index // 8] |= bits << index % 8
             fill[index] = bits.mean()
     return LanguageFilters(languages, gram_sizes, masks, fill**_HASHES)
@@ -120,11 +120,15 @@ def _typical_grams(sample: DataFrame, gram_sizes: Sequence[int], min_share: floa
     return rated.where(F.col("ratio") >= min_ratio).select("language", "gram")
 
 
-def _filter(grams: pa.Table) -> pa.Table:
-    bits = np.zeros(1 << _SLOT_BITS, bool)
-    for slots in _slots(grams["gram"].to_numpy().view(np.uint64)):
-        bits[slots] = True
-    return pa.table({"language": grams["language"].slice(0, 1), "bits": [np.packbits(bits).tobytes()]})
+def _packed_filters(typical: DataFrame, n_languages: int) -> np.ndarray:
+    """Each language's filter as a row of 64-bit words, which tasks set side by side at the places of `_slots`."""
+    slots = [F.pmod(F.shiftright("gram", _SLOT_BITS * index), 1 << _SLOT_BITS) for index in range(_HASHES)]
+    placed = typical.select("language", F.explode(F.array(*slots)).alias("slot"))
+    words = placed.groupBy("language", F.expr("int(slot DIV 64)")).agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))"))
+    language, place, bits = (column.to_numpy() for column in words.toArrow().columns)
+    packed = np.zeros((n_languages, (1 << _SLOT_BITS) // 64), "<i8")
+    packed[language, place] = bits
+    return packed
 
 
 def _grams(texts: Sequence[str], sizes: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

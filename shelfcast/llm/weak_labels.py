@@ -22,8 +22,10 @@ def label_tokens(
     """Add the `spans` of cue words to documents that have `text` and a 0/1 `toxic`. Clean ones get none.
 
     A word or stem is a cue if it is `min_lift` times as common in toxic documents as in clean ones, with
-    a log-likelihood ratio of `min_evidence`. In toxic documents it counts once per distinct pair of
-    neighbours, so that copies and boilerplate are no evidence. The `max_cues` strongest make up the lexicon.
+    a log-likelihood ratio of `min_evidence`. A stem counts for each distinct word of a text that has it, so
+    that an insult with many endings is learned from few texts. In toxic documents a cue counts once per
+    distinct pair of neighbours, so that copies and boilerplate are no evidence. The `max_cues` strongest
+    make up the lexicon.
     """
     fields = "cue bigint, context bigint, clean bigint"
     sightings = map_chunks(labelled.select("text", "toxic"), _sightings, fields, 2 * CHUNK_BYTES).groupBy("cue")
@@ -58,10 +60,10 @@ def _cues(words: Words) -> np.ndarray:
 
 
 def _sightings(chunk: pa.RecordBatch) -> Columns:
-    """Each cue of each toxic text with the neighbours of its first use, and each cue's number of clean texts."""
+    """The cues of each text's distinct words: with the neighbours of a word's first use if toxic, else counted."""
     words = Words(as_strings(chunk["text"]))
     cues = _cues(words)
-    _, firsts = np.unique(cues + (words.text << 1).astype(np.uint64), return_index=True)
+    _, firsts = np.unique(cues + mix(words.hashes + words.text.astype(np.uint64)), return_index=True)
     cue, word = cues.ravel()[firsts].view(np.int64), firsts % max(len(words), 1)
     is_toxic = (chunk["toxic"].to_numpy() == 1)[words.text[word]]
     contexts = (mix(words.neighbours(-1)) ^ words.neighbours(1)).view(np.int64)

@@ -9,12 +9,16 @@ import pytest
 from shelfcast.llm import jobs
 from shelfcast.llm.crf import ChainCrf, fit_crf
 from shelfcast.llm.toxicity import fit_from_document_labels, fit_tagger
-from shelfcast.llm.weak_labels import SPANS
+from shelfcast.llm.weak_labels import SPANS, label_tokens
 from tests.llm.corpus import as_data_folder, documents, ids, odd_documents, prose, table
 
 INSULTS = ("grox", "snarl", "blightwit")
 
 
+def hash_of(value):
+    return zlib.crc32(str(value).encode())
+
+
 def insulting(n):
     first, second = INSULTS[n % 3], INSULTS[n // 3 % 3].title()
     return f"{prose(n, 30)} {first} {prose(-n - 1000, 20)} {second}, {prose(n + 5000, 30)}"
@@ -44,7 +48,7 @@ def test_the_report_is_right_on_held_out_documents_whose_labels_it_never_reads(s
     # The last forty are copies of one toxic text, whose ordinary words must not be blamed.
     texts = [insulting(n) if n % 5 == 0 else prose(n, 80) for n in range(400)] + [insulting(0)] * 40
     toxic = [int(n % 5 == 0 or n >= 400) for n in range(440)]
-    held_out = [zlib.crc32(str(n).encode()) % 5 == 0 for n in range(440)]
+    held_out = [hash_of(n) % 5 == 0 for n in range(440)]
     labels = table(spark, "labels", [(n, 1, toxic[n] ^ held_out[n]) for n in range(440)])
     data_dir = as_data_folder(tmp_path, documents=documents(spark, texts), labels=labels)
     found = sorted(jobs.toxicity_report(spark, data_dir).collect())
@@ -53,6 +57,14 @@ def test_the_report_is_right_on_held_out_documents_whose_labels_it_never_reads(s
     assert len(spans) == 2 * sum(toxic) and {texts[n][start:end].lower() for n, start, end in spans} == set(INSULTS)
 
 
+def test_a_stem_with_many_endings_is_learned_from_two_texts(spark):
+    forms = [[f"groxel{first}{second}" for second in "bcdfgh"] for first in "ae"]
+    toxic = [" ".join(f"{prose(hash_of(form), 8)} {form}" for form in some) for some in forms]
+    rows = [(text, 1) for text in toxic] + [(prose(n, 54), 0) for n in range(30)]
+    labelled = label_tokens(table(spark, "text string, toxic int", rows)).collect()
+    assert {row.text[span.start : span.end] for row in labelled for span in row.spans} == {*forms[0], *forms[1]}
+
+
 def test_a_tagger_trained_on_spans_marks_whole_phrases_in_odd_rows(spark):
     phrase = "utter grox"
     rows = [(f"{phrase} {prose(n)}", 1, [{"start": 0, "end": len(phrase)}]) for n in range(20)]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import named
-from shelfcast.operators.lookup import lookup
+from shelfcast.llm.sparse_lookup import SparseLookup
 from shelfcast.sources.tables import table_path
 
 SCHEMAS = {
@@ -42,9 +42,9 @@ def whole_row() -> Column:
 def beside(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each document as a `row`, beside the one row of `decisions` that has its key, if there is one.
 
-    Texts are shuffled only if the decisions measure too large to broadcast.
+    Texts are shuffled only if the decisions measure too large to broadcast, and then as few as a filter allows.
     """
-    return lookup(keyed(docs, whole_row()), decisions, KEY)
+    return SparseLookup(decisions, KEY).attach(keyed(docs, whole_row()))
 
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:

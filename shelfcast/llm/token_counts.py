@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import KEY, keyed, text_or_empty, unpacked, whole_row
 from shelfcast.llm.ledger import Ledger
+from shelfcast.llm.sparse_lookup import SparseLookup
 from shelfcast.llm.workers import as_strings, map_chunks
-from shelfcast.operators.lookup import LookupTable, lookup
+from shelfcast.operators.lookup import lookup
 
 _CACHE = "tokenizer string, content binary, n_tokens bigint"
 _REMEMBERED_WORDS = 600_000
@@ -70,7 +71,7 @@ def update_cache(
     """
     holders = keyed(docs, _digest(_content(normalise))).groupBy("content").agg(F.min(F.struct(*KEY)).alias("holder"))
     unknown = holders.join(_stored(docs, tokenizer, cache_dir), "content", "anti")
-    misses = LookupTable(unknown.select("holder.*", F.lit(True).alias("missed")), KEY)
+    misses = SparseLookup(unknown.select("holder.*", F.lit(True).alias("missed")), KEY)
     if misses.n_rows:
         texts = misses.attach(keyed(docs, _content(normalise).alias("text"))).where("missed")
         counted = map_chunks(

@@ -14,7 +14,7 @@ from shelfcast.columns import SALES, Panel
 from shelfcast.functions.calendar import HOURS_PER_DAY, HOURS_PER_WEEK, clock_literal, hours_between, plus_hours
 from shelfcast.functions.values import flag, named
 from shelfcast.operators.cleaning import latest_time, observations
-from shelfcast.operators.lookup import LookupTable
+from shelfcast.operators.lookup import LookupTable, attach_all
 from shelfcast.operators.reshape import stack_labels
 from shelfcast.operators.summaries import STRATEGIES, TRAILING_ROWS, merge_summaries, naive_forecasts, summarize
 from shelfcast.session import run_together
@@ -129,10 +129,10 @@ def _baseline_errors(
     """Add `error_<baseline>`, its prediction minus the row's target, for each of `BASELINES`."""
     constants = summaries.select(*grain, *named(naive_forecasts()))
     profile = hour_totals.groupBy(*grain, "hour").agg((F.sum("total") / F.sum("n_rows")).alias("pred_hour_profile"))
-    by_series, by_hour = run_together(
+    tables = run_together(
         rows.sparkSession, [lambda: LookupTable(constants, grain), lambda: LookupTable(profile, [*grain, "hour"])]
     )
-    predicted = by_hour.attach(by_series.attach(rows).withColumn("hour", F.hour(panel.time)))
+    predicted = attach_all(rows.withColumn("hour", F.hour(panel.time)), tables)
     return predicted.withColumns(
         {f"error_{name}": F.greatest(f"pred_{name}", F.lit(0.0)) - F.col(panel.target) for name in BASELINES}
     )

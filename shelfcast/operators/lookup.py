@@ -40,9 +40,13 @@ class LookupTable:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the table's other columns to `rows`; they are null where the key is absent."""
+        return self._attach(rows, counted=rows)
+
+    def _attach(self, rows: DataFrame, counted: DataFrame) -> DataFrame:
+        """Heavy keys are looked for in `counted`, which has the same keys as `rows`."""
         if self.fits_broadcast:
             return _join(rows, F.broadcast(self.frame), self.keys, self._has_null_key)
-        heavy = self._heavy_keys(rows)
+        heavy = self._heavy_keys(counted)
         if heavy.isEmpty():
             return _join(rows, self.frame.hint("merge"), self.keys, self._has_null_key)
         return self._salted_join(rows, F.broadcast(heavy))
@@ -69,6 +73,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return LookupTable(table, keys).attach(rows)
 
 
+def attach_all(rows: DataFrame, tables: Sequence[LookupTable]) -> DataFrame:
+    """Attach several tables. Each looks for heavy keys in the bare rows, so that no join runs twice."""
+    joined = rows
+    for table in tables:
+        joined = table._attach(joined, counted=rows)
+    return joined
+
+
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool) -> DataFrame:
     """Plain equality is used where it suffices, since later steps can reuse its partitioning."""
     twins = {key: f"_twin_{key}" for key in keys}

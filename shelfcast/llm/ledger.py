@@ -1,12 +1,16 @@
-"""A growing table of facts about content, shared by the runs of an incremental job."""
+"""A growing table of facts about content, shared by the runs of an incremental job, and the work it leaves."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.llm.documents import KEY, keyed
+from shelfcast.llm.sparse_lookup import SparseLookup
 from shelfcast.sources import files
+from shelfcast.sources.scratch import checkpoint
 
 
 @dataclass(frozen=True)
@@ -28,3 +32,47 @@ class Ledger:
 
     def append(self, rows: DataFrame) -> None:
         rows.write.mode("append").parquet(self.path)
+
+
+def digest(text: Column) -> Column:
+    """The SHA-256 by which a ledger knows a text."""
+    return F.unhex(F.sha2(text, 256))
+
+
+class Backlog:
+    """The distinct texts of some documents that still need work, found on their digests alone.
+
+    `progress` has one row for each `digest` that the ledger knows, with the work that is still `pending` on
+    it, or null if there is none. On any other text `everything` is pending.
+    """
+
+    def __init__(self, docs: DataFrame, text: Column, progress: DataFrame, everything: Column):
+        self._texts, self._everything = keyed(docs, text.alias("text")), everything
+        self._digested = self._texts.withColumn("digest", digest(F.col("text")))
+        holders = self._digested.groupBy("digest").agg(F.min(F.struct(*KEY)).alias("holder"), F.count("*").alias("n"))
+        marked = holders.join(progress.select("digest", "pending", F.lit(True).alias("known")), "digest", "left")
+        is_new = F.col("known").isNull()
+        pending, is_single = F.when(is_new, everything).otherwise(F.col("pending")), is_new & (F.col("n") == 1)
+        self._contents = checkpoint(marked.withColumns({"pending": pending, "new_and_single": is_single}).drop("known"))
+        self.size, self._n_known_or_copied = self._contents.selectExpr(
+            "count(pending)", "coalesce(sum(n) FILTER (WHERE NOT new_and_single), 0)"
+        ).first()
+
+    def entries(self) -> DataFrame:
+        """Each `digest` that needs work, with what is `pending` and the key of one `holder`."""
+        return self._contents.where("pending IS NOT NULL").select("digest", "pending", "holder")
+
+    def texts(self) -> DataFrame:
+        """Each entry's `digest`, `pending` and `text`, once for every row that equals its holder in id and text.
+
+        The scan is told whichever concerns fewer rows: what to read, as on a rerun, or what is known or
+        copied, as on a first run. All other texts stay out of any shuffle. The result is the same either way.
+        """
+        if self.size <= self._n_known_or_copied:
+            rows = SparseLookup(self.entries().select("holder.*", "digest", "pending"), KEY).attach(self._texts)
+        else:
+            exceptions = self._contents.where("NOT new_and_single").select("digest", "pending", "holder")
+            holder = F.col("holder")
+            pending = F.when(holder.isNull(), self._everything).when(holder == F.struct(*KEY), F.col("pending"))
+            rows = SparseLookup(exceptions, ["digest"]).attach(self._digested).withColumn("pending", pending)
+        return rows.where("pending IS NOT NULL").select("digest", "pending", "text")

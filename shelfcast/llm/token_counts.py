@@ -15,9 +15,8 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import KEY, keyed, text_or_empty, unpacked, whole_row
-from shelfcast.llm.ledger import Ledger
-from shelfcast.llm.sparse_lookup import SparseLookup
+from shelfcast.llm.documents import text_or_empty, unpacked, whole_row
+from shelfcast.llm.ledger import Backlog, Ledger, digest
 from shelfcast.llm.workers import as_strings, map_chunks
 from shelfcast.operators.lookup import lookup
 
@@ -58,7 +57,7 @@ def count_tokens(
     """
     update_cache(docs, tokenizer, cache_dir, normalise)
     counts = _stored(docs, tokenizer, cache_dir).groupBy("content").agg(F.min("n_tokens").alias("n_tokens"))
-    rows = docs.select(whole_row(), "doc_id", _digest(_content(normalise)))
+    rows = docs.select(whole_row(), "doc_id", digest(_content(normalise)).alias("content"))
     return unpacked(lookup(rows, counts, ["content"]), {"n_tokens": F.col("n_tokens")})
 
 
@@ -69,19 +68,17 @@ def update_cache(
 
     Misses are found on digests alone, and only one holder of each is then read for its text.
     """
-    holders = keyed(docs, _digest(_content(normalise))).groupBy("content").agg(F.min(F.struct(*KEY)).alias("holder"))
-    unknown = holders.join(_stored(docs, tokenizer, cache_dir), "content", "anti")
-    misses = SparseLookup(unknown.select("holder.*", F.lit(True).alias("missed")), KEY)
-    if misses.n_rows:
-        texts = misses.attach(keyed(docs, _content(normalise).alias("text"))).where("missed")
+    known = _stored(docs, tokenizer, cache_dir).selectExpr("content AS digest", "boolean(NULL) AS pending").distinct()
+    misses = Backlog(docs, _content(normalise), known, everything=F.lit(True))
+    if misses.size:
         counted = map_chunks(
-            texts.select(_digest(F.col("text")), "text"),
-            lambda chunk: [chunk["content"], list(map(_counter(tokenizer), as_strings(chunk["text"])))],
+            misses.texts(),
+            lambda chunk: [chunk["digest"], list(map(_counter(tokenizer), as_strings(chunk["text"])))],
             "content binary, n_tokens bigint",
         )
         entries = counted.select(F.lit(tokenizer.version).alias("tokenizer"), "*")
         Ledger(docs.sparkSession, cache_dir, _CACHE).append(entries.distinct())
-    return misses.n_rows
+    return misses.size
 
 
 def _stored(docs: DataFrame, tokenizer: TokenizerFile, cache_dir: str) -> DataFrame:
@@ -92,10 +89,6 @@ def _content(normalise: Callable[[Column], Column] | None) -> Column:
     return normalise(text_or_empty()) if normalise else text_or_empty()
 
 
-def _digest(text: Column) -> Column:
-    return F.unhex(F.sha2(text, 256)).alias("content")
-
-
 @lru_cache(maxsize=1)
 def _counter(tokenizer: TokenizerFile) -> Callable[[str], int]:
     """A function that counts a text's tokens, built once in each worker."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import string
 from collections import Counter
 from collections.abc import Callable
@@ -62,6 +63,11 @@ class Text:
         starts = [start for start, window in enumerate(windows) if occurrences[window] > 1]
         return _WINDOW_WORDS + sum(min(after - before, _WINDOW_WORDS) for before, after in zip(starts, starts[1:]))
 
+    @cached_property
+    def n_echoed_words(self) -> int:
+        """Words that equal the word before them."""
+        return sum(map(operator.eq, self.words, self.words[1:]))
+
     def count(self, among: bytes) -> int:
         """How many of the text's bytes are among the given ones."""
         return len(self.content) - len(self.content.translate(None, among))
@@ -84,6 +90,7 @@ REPETITIVE = Rule("repetitive", lambda text: 100 * text.n_repeat_words > 20 * te
 RULES = (
     TOO_SHORT,
     REPETITIVE,
+    Rule("stuttering", lambda text: text.n_echoed_words > 0.3 * text.n_words),
     Rule("symbols", lambda text: text.n_symbols > 0.1 * text.n_words),
     Rule("duplicate_lines", lambda text: text.n_dup_lines > max(0.3 * len(text.lines), 2)),
     Rule("odd_word_length", lambda text: not 2 * text.n_words <= text.word_chars <= 15 * text.n_words),

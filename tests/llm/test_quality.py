@@ -35,6 +35,7 @@ def test_each_rule_alone_rejects_its_kind_of_junk():
     junk = {
         "too_short": "only a few words",
         "repetitive": prose(1, 30) * 3,
+        "stuttering": " ".join(f"{word} {word}" for word in dict.fromkeys(words)),
         "symbols": "$$ ".join(words),
         "duplicate_lines": "\nhome\n".join(words),
         "odd_word_length": prose(1).replace(" ", "-" * 20 + " "),

@@ -7,6 +7,11 @@ operators in `shelfcast.llm` describe, and an empty table passes through every s
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.llm.decontamination import drop_contaminated
@@ -15,8 +20,10 @@ from shelfcast.llm.jobs import SOURCE_WEIGHTS
 from shelfcast.llm.mixing import ParetoMixer, repeating_weights
 from shelfcast.llm.secret_scan import redact_secrets
 from shelfcast.llm.simhash import drop_near_duplicates
+from shelfcast.llm.stages import StagedRun
 from shelfcast.llm.toxicity import fit_from_document_labels
-from shelfcast.sources.scratch import materialize, new_folder
+from shelfcast.session import build_session
+from shelfcast.sources.scratch import new_folder
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +60,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is stored in the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again.
+
+    Results go to the shared scratch folder, or to a lasting `output_dir`. After a stop, a call with the same
+    `output_dir` goes on behind the last finished stage.
+    """
+    return StagedRun(spark, STAGES, sf_dir, output_dir or new_folder(spark, "pipeline")).result()
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Build a training mix, or resume it, and show what each stage left.")
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where every stage's result is kept")
+    parser.add_argument("--ledger-dir", help="a lasting ledger, which spares the secret scan the texts seen before")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
+
+    stages = dict(STAGES, secret_scan=partial(secrets, ledger_dir=args.ledger_dir))
+    funnel = StagedRun(build_session("corpus pipeline"), list(stages.items()), args.data_dir, args.output_dir).funnel()
+    funnel.groupBy("step", "stage").sum("n_rows", "n_bytes").orderBy("step").show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -50,3 +50,15 @@ def test_odd_rows_keep_their_columns_through_every_stage(spark, data_dir):
 
 def test_an_empty_table_passes_through_every_stage(spark, data_dir):
     assert all(rows.isEmpty() for rows in through_the_stages(spark, documents(spark, []), data_dir))
+
+
+def test_the_command_line_keeps_its_results_and_its_ledger_for_later_runs(spark, data_dir, tmp_path, capsys):
+    output_dir, ledger_dir = tmp_path / "mix", tmp_path / "ledger"
+    corpus_pipeline.main([data_dir, str(output_dir), "--ledger-dir", str(ledger_dir)])
+    shown = [line.split("|") for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert [int(cells[3]) for cells in shown[1:]] == [133, 103, 102, 101, 101, 101]
+    assert spark.read.parquet(str(ledger_dir)).count() == 101
+
+    written = set(output_dir.rglob("*"))
+    assert ids(corpus_pipeline.run(spark, data_dir, str(output_dir))) == [*range(100), 132]
+    assert set(output_dir.rglob("*")) == written

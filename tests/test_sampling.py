@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from shelfcast.operators import sampling
 from shelfcast.operators.sampling import sample_exactly, sample_fraction, sample_series
 from shelfcast.plans import loading
 from shelfcast.sources.splits import hourly_splits
@@ -52,6 +53,22 @@ def test_rows_are_filtered_in_the_scan_and_only_drawn_ones_are_shuffled(spark, p
     assert "Filter" in below_all_shuffles.split("Join")[0] and "FileScan" in below_all_shuffles
 
 
+def test_a_small_sample_counts_few_hashes_and_equals_the_one_that_counts_all(spark, monkeypatch):
+    """Besides 360,000 distinct rows there are five with 8,000 copies each, some of which must be drawn."""
+    many = spark.range(400_000).selectExpr("if(id % 10 = 0, -1 - id % 50, id) AS value")
+    worth_counting, counted = sampling._worth_counting, []
+
+    def recorded(*arguments):
+        counted.append(worth_counting(*arguments))
+        return counted[-1]
+
+    monkeypatch.setattr(sampling, "_worth_counting", recorded)
+    drawn = sorted(column(sample_fraction(many, 1e-4), "value"))
+    assert drawn[0] < 0 and counted[0].count() < 60_000
+    monkeypatch.setattr(sampling, "_GLIMPSES", math.inf)
+    assert sorted(column(sample_fraction(many, 1e-4), "value")) == drawn and counted[1].count() > 390_000
+
+
 def test_whole_series_are_drawn_and_their_number_is_rounded_up(spark):
     def panel(stores):
         return hourly(spark, *(series_rows([1.0] * (1 + store % 4), store) * 2 for store in range(stores)))

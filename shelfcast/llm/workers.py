@@ -22,7 +22,10 @@ from shelfcast.sources.scratch import new_folder
 # A chunk's working arrays take about 40 bytes per byte of text, and should stay near the CPU.
 CHUNK_BYTES = 1 << 19
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _ARCHIVE = "shelfcast-library.zip"
+_CHUNKS_PER_BATCH = 4
 _PIECE_VALUES = 1 << 16
 _SPLITS_PER_SUM = 8
 _FAN_IN = 128
@@ -30,6 +33,17 @@ _FAN_IN = 128
 Columns = Sequence[Sequence]
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have texts reach Python a few chunks at a time, unless the session chose otherwise.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default lets it grow to 64 MB.
+    Plans are lazy, so the setting has to stay on the session. A longer text still travels whole.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(_CHUNKS_PER_BATCH * CHUNK_BYTES))
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable in Python workers, once per application, even if it is not installed there."""
     if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
@@ -55,7 +69,7 @@ def as_strings(texts: pa.Array) -> list[str]:
 
 def text_function(spark: SparkSession, compute: Callable[[pa.Array], Columns], fields: str) -> Callable[..., Column]:
     """A column function from text to a struct. `compute` gives the fields' values for a chunk of texts."""
-    ship_library(spark)
+    prepare_workers(spark)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -74,7 +88,7 @@ def map_chunks(
     sized_by: str = "text",
 ) -> DataFrame:
     """Replace each chunk of rows, sized by a text or list column, with the columns that `compute` makes of it."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
@@ -96,7 +110,7 @@ def sum_chunks(
     bounded fan-in, so that only the finished array is collected.
     """
     spark = rows.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     fields = "task int, piece int, values binary"
     schema = to_arrow_schema(StructType.fromDDL(fields))
 

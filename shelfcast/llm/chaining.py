@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import pairwise, product
+from itertools import accumulate, pairwise, product
 from typing import NamedTuple
 
 Anchor = tuple[int, int]
@@ -12,6 +12,10 @@ Anchor = tuple[int, int]
 # After an edit of up to 8 words on either side, three equal words resume an alignment. Small edits come first.
 _RESUMING_WORDS = 3
 _EDITS = sorted(product(range(9), repeat=2), key=lambda edit: (max(edit), abs(edit[0] - edit[1])))[1:]
+# Where edits stand closer than that, up to so many words are aligned one by one.
+_FINE_WORDS = 32
+# An alignment's end is given up once its edits outnumber its equal words by more than this.
+_DROP = 4
 
 
 class Run(NamedTuple):
@@ -77,10 +81,25 @@ def align(a: list[int], b: list[int], anchors: Sequence[Anchor]) -> list[Run]:
     for x, y in anchors:
         if x >= done:
             behind = _extend(a_reversed, b_reversed, len(a) - x, len(b) - y, len(a) - done)
-            runs += [Run(len(a) - run.x - run.length, len(b) - run.y - run.length, run.length) for run in behind[::-1]]
+            runs += _mirrored(behind, len(a), len(b))
             runs += _extend(a, b, x, y, len(a))
             done = runs[-1].x + runs[-1].length if runs else 0
-    return runs
+
+    filled = []
+    for before, after in pairwise([None, *runs, None]):
+        x, y = (before.x + before.length, before.y + before.length) if before else (0, 0)
+        if before and after and _gap(before, after) <= _FINE_WORDS:
+            filled += _fine_runs(a, b, x, y, after.x, after.y, to_the_end=True)
+        else:
+            if before:
+                filled += _fine_runs(a, b, x, y, after.x if after else len(a), len(b))
+            if after:
+                room = len(a) - (filled[-1].x + filled[-1].length if filled else 0)
+                behind = _fine_runs(a_reversed, b_reversed, len(a) - after.x, len(b) - after.y, room, len(b))
+                filled += _mirrored(behind, len(a), len(b))
+        if after:
+            filled.append(after)
+    return filled
 
 
 def similar_stretches(
@@ -88,22 +107,77 @@ def similar_stretches(
 ) -> Iterator[tuple[Run, Run, float]]:
     """The first run, last run and identity of each long stretch in which enough of the words are equal.
 
-    A stretch that falls short, or has a gap of over `max_gap` words, is cut at its widest gap and tried again.
+    No stretch has a gap of over `max_gap` words. One or two equal words at its ends may be chance, and belong
+    to it only if it is too short without them.
     """
-    waiting = [runs] if runs else []
-    while waiting:
-        stretch = waiting.pop()
-        first, last = stretch[0], stretch[-1]
-        if last.x + last.length - first.x < min_words:
-            continue
-        gaps = [_gap(before, after) for before, after in pairwise(stretch)]
-        equal = sum(run.length for run in stretch)
-        identity, widest = equal / (equal + sum(gaps)), max(gaps, default=0)
-        if identity >= min_identity and widest <= max_gap:
-            yield first, last, identity
-        else:
-            cut = gaps.index(widest) + 1
-            waiting += [stretch[cut:], stretch[:cut]]
+    gaps = [0, *(_gap(before, after) for before, after in pairwise(runs))]
+    equal = [0, *accumulate(run.length for run in runs)]
+    edits = list(accumulate(gap if gap <= max_gap else 0 for gap in gaps))
+
+    def identity(first: int, last: int) -> float:
+        same = equal[last + 1] - equal[first]
+        return same / (same + edits[last] - edits[first])
+
+    def holds(first: int, last: int) -> bool:
+        long = first <= last and runs[last].x + runs[last].length - runs[first].x >= min_words
+        return long and identity(first, last) >= min_identity
+
+    def surplus(n_equal: int, n_edits: int) -> float:
+        return n_equal * (1 - min_identity) - n_edits * min_identity
+
+    for start, end in pairwise([0, *(index for index, gap in enumerate(gaps) if gap > max_gap), len(runs)]):
+        # A stretch has enough equal words if the surplus at its end is no less than at its start.
+        best = list(accumulate((surplus(equal[last + 1], edits[last]) for last in reversed(range(start, end))), max))
+        chosen = []
+        for first in range(start, end):
+            last = end - 1 - bisect_left(best, surplus(equal[first], edits[first]) - 1e-7)
+            if holds(first, last) and (not chosen or last > chosen[-1][1]):
+                if len(chosen) > 1 and first <= chosen[-2][1]:
+                    chosen.pop()
+                chosen.append((first, last))
+        for first, last in chosen:
+            while runs[first].length < _RESUMING_WORDS and holds(first + 1, last):
+                first += 1
+            while runs[last].length < _RESUMING_WORDS and holds(first, last - 1):
+                last -= 1
+            yield runs[first], runs[last], identity(first, last)
+
+
+def _mirrored(runs: list[Run], x_end: int, y_end: int) -> list[Run]:
+    """Runs of the reversed texts, as runs of the texts themselves."""
+    return [Run(x_end - run.x - run.length, y_end - run.y - run.length, run.length) for run in runs[::-1]]
+
+
+def _fine_runs(
+    a: list[int], b: list[int], x: int, y: int, x_end: int, y_end: int, to_the_end: bool = False
+) -> list[Run]:
+    """The runs, however short, of an alignment with the fewest edits from (x, y), by wavefronts (Ukkonen, 1985).
+
+    It leads to the given end, or else as far as the equal words keep up with the edits.
+    """
+    x_end, y_end = min(x_end, x + _FINE_WORDS), min(y_end, y + _FINE_WORDS)
+    near = _FINE_WORDS if to_the_end else _DROP + 1
+    if set(a[x : min(x + near, x_end)]).isdisjoint(b[y : min(y + near, y_end)]):
+        return []
+    front, n_edits, best = {y - x: (x, 0, ())}, 0, (0, ())
+    while front:
+        following = {}
+        for shift, (start, n_equal, runs) in front.items():
+            end = start
+            while end < x_end and end + shift < y_end and a[end] == b[end + shift]:
+                end += 1
+            if end > start:
+                n_equal, runs = n_equal + end - start, (*runs, Run(start, start + shift, end - start))
+            if to_the_end and (end, end + shift) == (x_end, y_end):
+                return list(runs)
+            if n_equal > best[0]:
+                best = n_equal, runs
+            if to_the_end or n_edits - n_equal < _DROP:
+                for place, other in ((end + 1, shift), (end + 1, shift - 1), (end, shift + 1)):
+                    if place <= x_end and place + other <= y_end:
+                        following[other] = max((place, n_equal, runs), following.get(other, ()))
+        front, n_edits = following, n_edits + 1
+    return list(best[1])
 
 
 def _gap(before: Run, after: Run) -> float:

@@ -3,10 +3,12 @@
 Every passage of the corpus is compared with the benchmark's passages by cosine in a latent space. The few
 close ones are then checked on their words: by longest common subsequence, which survives insertions and
 replaced words, and by the item's answer, which tells a loose paraphrase from a mere neighbour in topic.
+A verbatim quote can be too small a part of its passage to come close, so quotes are looked up by their hashes.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import KEY, beside, keyed, unpacked
 from shelfcast.llm.latent import LatentSpace, Passages, SpaceSettings, fit_latent_space
-from shelfcast.llm.words import Words
+from shelfcast.llm.words import Words, gram_hashes
 from shelfcast.llm.workers import Columns, as_strings, map_chunks
 from shelfcast.sources.scratch import checkpoint
 
@@ -28,6 +30,7 @@ _LEAKS = (
     "lcs_share double, answer_found boolean, cosine double, start bigint, end bigint"
 )
 _COSINES_AT_ONCE = 1 << 18
+_SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,8 @@ class LeakSettings:
 
     A passage is a candidate if its cosine reaches `min_cosine`, on a scale where an exact copy has 1, and
     it has `min_overlap` of the terms of the item's passage, weighted by IDF. It is a leak if it keeps
-    `copy_share` of the item's words in order, or `paraphrase_share` of them and the answer too.
+    `copy_share` of the item's words in order, or `paraphrase_share` of them and the answer too. A document
+    that quotes `quote_words` of an item's words in a row leaks it, whatever their share and cosine.
 
     An item longer than `excerpt_words` is judged by the excerpt around the close passage. Without an answer
     of its own, an item's last `closing_words` stand for it. Items of fewer than `min_item_words` could be
@@ -52,6 +56,7 @@ class LeakSettings:
     min_item_words: int = 6
     block_bytes: int = 4 << 20
     space: SpaceSettings = SpaceSettings()
+    quote_words: int = 13
 
 
 class Leak(NamedTuple):
@@ -104,14 +109,14 @@ class BenchmarkSearch:
         self._queries = np.ascontiguousarray((vectors / (vectors**2).sum(axis=1, keepdims=True).clip(1e-12)).T)
         self._query_item, self._query_word = passages.text[wanted].tolist(), passages.first_word[wanted].tolist()
         self._query_terms = passages.terms(wanted)
+        self._quotes = QuoteIndex(words, settings)
 
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+    def candidates(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Each close pair of a passage and a query passage, with its cosine.
 
         The cosine is taken with the query's reconstruction from the latent space, and divided by the one
         that the query itself has. The passage keeps its full length, so a single shared word stays a weak hit.
         """
-        vectors = self._space.embed(passages)
         step = _COSINES_AT_ONCE // max(self._queries.shape[1], 1) + 1
         for start in range(0, len(vectors), step):
             cosines = vectors[start : start + step] @ self._queries
@@ -123,13 +128,25 @@ class BenchmarkSearch:
     def leaks(self, chunk: pa.RecordBatch) -> Columns:
         words = Words(as_strings(chunk["text"]))
         passages, best = Passages(words, self._space.settings), {}
-        for passage, query, cosine in self.candidates(passages):
+        vectors = self._space.embed(passages)
+        for passage, query, cosine in self.candidates(passages, vectors):
             text, item = int(passages.text[passage]), self._query_item[query]
             if leak := self._verify(words, text, int(passages.first_word[passage]), query, cosine):
                 best[text, item] = max(leak, best.get((text, item), leak))
+        for (text, item), (first, last, item_word) in self._quotes.longest(words).items():
+            if (text, item) not in best:
+                passage = self._passage_at(passages.text, text, first - int(words.bounds[text]))
+                query = self._passage_at(self._query_item, item, item_word)
+                cosine = round(float(vectors[passage] @ self._queries[:, query]), 3)
+                leak = self._verify(words, text, int(passages.first_word[passage]), query, cosine, (first, last))
+                best[text, item] = leak
         keys = [[chunk[name][text].as_py() for name in KEY] for text, _ in best]
         return list(zip(*((*key, self._item_ids[item], *leak) for key, ((_, item), leak) in zip(keys, best.items()))))
 
+    def _passage_at(self, texts: Sequence[int], text: int, word: int) -> int:
+        """The last passage that holds a text's word, given the text of each passage."""
+        return min(bisect_left(texts, text) + word // self._space.settings.stride, bisect_right(texts, text) - 1)
+
     def _overlaps(self, terms: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """The share of each query's terms that stand in the row beside it. Far cheaper than a subsequence."""
         wanted = self._query_terms[queries]
@@ -138,8 +155,13 @@ class BenchmarkSearch:
             present |= wanted == column[:, None]
         return (weights * present).sum(axis=1) / weights.sum(axis=1)
 
-    def _verify(self, words: Words, text: int, first_word: int, query: int, cosine: float) -> Leak | None:
-        """Compare the item's excerpt with the stretch of the document where the close passage puts it."""
+    def _verify(
+        self, words: Words, text: int, first_word: int, query: int, cosine: float, quote: tuple[int, int] | None = None
+    ) -> Leak | None:
+        """Compare the item's excerpt with the stretch of the document where the close passage puts it.
+
+        A `quote`, given by its first and last word, is a leak whatever the comparison shows.
+        """
         settings, stride = self._settings, self._space.settings.stride
         item, answer = self._items[self._query_item[query]], self._answers[self._query_item[query]]
         middle = self._query_word[query] + stride
@@ -152,15 +174,50 @@ class BenchmarkSearch:
         stretch = words.hashes[start : min(item_start + skipped + len(excerpt) + slack, end)].tolist()
         common, used = longest_common_subsequence(excerpt, stretch)
         share = common / len(excerpt)
-        if share < settings.paraphrase_share:
+        if share < settings.paraphrase_share and not quote:
             return None
         answered = _contains(words.hashes[start : min(item_start + len(item) + len(answer) + slack, end)], answer)
+        if quote:
+            return Leak(share, answered, cosine, *map(int, words.span(*quote)))
         if share < settings.copy_share and not answered:
             return None
         _, length = longest_common_subsequence(excerpt[::-1], stretch[:used][::-1])
         return Leak(share, answered, cosine, *map(int, words.span(start + used - length, start + used - 1)))
 
 
+class QuoteIndex:
+    """Every run of `quote_words` words of some items, sorted by hash, with its item and its first place there."""
+
+    def __init__(self, items: Words, settings: LeakSettings):
+        self._length = settings.quote_words
+        hashes = gram_hashes(items.hashes, self._length)
+        owners = items.text[: len(hashes)]
+        whole = owners == items.text[self._length - 1 :]
+        places = np.flatnonzero(whole & (items.counts[owners] >= settings.min_item_words))
+        pairs = np.c_[hashes[places], owners[places].astype(np.uint64)]
+        places = places[np.unique(pairs, return_index=True, axis=0)[1]]
+        self._hashes, self._item, self._word = hashes[places], owners[places], items.position[places]
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[self._hashes >> (64 - _SIEVE_BITS)] = True
+
+    def longest(self, words: Words) -> dict[tuple[int, int], tuple[int, int, int]]:
+        """For each text and item, the first and last word of the longest quote, and its place in the item."""
+        hashes = gram_hashes(words.hashes, self._length)
+        places = np.flatnonzero(self._sieve[hashes >> (64 - _SIEVE_BITS)])
+        starts, ends = (np.searchsorted(self._hashes, hashes[places], side) for side in ("left", "right"))
+        hit = (starts < ends) & (words.text[places] == words.text[places + self._length - 1])
+        latest, longest = {}, {}
+        for place, start, end in zip(places[hit].tolist(), starts[hit].tolist(), ends[hit].tolist()):
+            for item, word in zip(self._item[start:end].tolist(), self._word[start:end].tolist()):
+                pair, first, last = (int(words.text[place]), item), place, place + self._length - 1
+                if pair in latest and latest[pair][1] == last - 1:
+                    first, _, word = latest[pair]
+                latest[pair] = first, last, word
+                if pair not in longest or last - first > longest[pair][1] - longest[pair][0]:
+                    longest[pair] = latest[pair]
+        return longest
+
+
 def longest_common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     """Its length, and the shortest prefix of `text` that has it. Bit-parallel (Crochemore et al., 2001)."""
     places: dict[int, int] = {}

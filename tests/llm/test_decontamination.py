@@ -59,6 +59,18 @@ def test_a_loose_paraphrase_leaks_only_with_its_answer_and_an_excerpt_of_a_long_
     assert leaks[1].lcs_share < 0.7 < leaks[0].lcs_share < 1
 
 
+def test_a_long_verbatim_quote_leaks_whatever_its_share_of_the_item(spark):
+    items = [prose(1000 + n, (59, 300)[n % 2]) for n in range(120)]
+    lengths = [(12, 13, 20, 35)[n // 2 % 4] for n in range(120)]
+    quotes = [" ".join(item.split()[n % 17 :][:length]) for n, (item, length) in enumerate(zip(items, lengths))]
+    texts = [f"{prose(n, n % 47)} quote {quote} unquote {prose(n + 500, 80)}" for n, quote in enumerate(quotes)]
+    docs, benchmark = documents(spark, texts), table(spark, "benchmark", enumerate(items))
+    leaks = find_leaks(docs, benchmark).collect()
+    assert len(leaks) == 90 and all(leak.doc_id == leak.item_id for leak in leaks)
+    assert all(texts[leak.doc_id][leak.start : leak.end] == quotes[leak.doc_id] for leak in leaks)
+    assert ids(drop_contaminated(docs, benchmark)) == [n for n, length in enumerate(lengths) if length == 12]
+
+
 def test_the_report_names_the_documents_that_hold_an_item(spark, small_data):
     docs, items = (pd.read_parquet(f"{small_data}/{name}.parquet") for name in ("documents", "benchmark"))
     spelt = [Words([text]).hashes[1:-1].tobytes() for text in items.text]

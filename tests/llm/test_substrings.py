@@ -9,8 +9,10 @@ from hypothesis import strategies as st
 
 from shelfcast.llm import jobs
 from shelfcast.llm.chaining import collinear_chains
+from shelfcast.llm.documents import KEY, keyed
 from shelfcast.llm.substrings import SubstringDeduplicator
 from tests.llm.corpus import as_data_folder, documents, edited, odd_documents, odd_rows, prose
+from tests.support import shuffle_bytes
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -111,6 +113,22 @@ def test_a_passage_in_every_document_makes_one_match_each(spark, as_if_huge):
     assert sorted(found.select("doc_id", "source_doc_id", "n_words").collect()) == [(n, 0, 120) for n in range(1, 400)]
 
 
+def test_a_search_shuffles_only_a_few_bytes_for_each_word(spark):
+    docs = documents(spark, [prose(n % 299, 1000) for n in range(300)])
+    before = shuffle_bytes(spark)
+    [match] = SubstringDeduplicator().find(docs).collect()
+    assert (match.doc_id, match.source_doc_id, match.n_words) == (299, 0, 1000)
+    assert 0 < shuffle_bytes(spark) - before < 10 * 300_000
+
+
+def test_documents_keep_their_order_and_keys_whatever_their_ids(spark):
+    ids = [2**63 - 1, 0, 0, 0, -(2**63), None, -1]
+    rows = [(doc_id, f"first{n} {prose(1, 60)}") for n, doc_id in enumerate(ids)]
+    docs = spark.createDataFrame(rows * 2, "doc_id bigint, text string")
+    found = SubstringDeduplicator().find(docs).select(*KEY, "source_doc_id").collect()
+    assert sorted(found) == sorted({(*key, None) for key in keyed(docs).dropna().collect()})
+
+
 def test_removal_from_odd_rows_and_no_rows(spark):
     marked = f"😀 ({prose(1, 60)})"
     docs = odd_documents(spark, marked)

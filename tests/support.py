@@ -87,6 +87,13 @@ def lose_the_executor(spark):
         environment.blockManager().master().removeRdd(rdd, True)
 
 
+def shuffle_bytes(spark: SparkSession) -> int:
+    """All that this local session has written to shuffles so far."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

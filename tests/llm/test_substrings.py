@@ -70,6 +70,22 @@ def test_an_exact_repeat_is_found_although_an_earlier_document_has_its_halves_ap
     assert len(repeated) >= 3200 and len(repeated - covered_words(texts, found)) == 0
 
 
+def test_an_edited_copy_is_found_although_earlier_documents_had_all_its_phrases(spark):
+    texts, planted = [], set()
+    for n, (scattered, step) in enumerate(product((False, True), (5, 8, 10, 20, 40))):
+        words = prose(1000 + n, 80).split()
+        if scattered:
+            texts += [" ".join(words[start : start + 12]) for start in range(0, 76, 4)] * 3
+        else:
+            texts += [" ".join([*words[:40], prose(2000 + n, 25), *words[40:]])]
+        # The corrupted copy is made up for the test.
+        copy = [f"new{place}" if place and place % step == 0 else word for place, word in enumerate(words)]
+        texts += [" ".join(words), " ".join(copy)]
+        planted.add((len(texts) - 1, len(texts) - 2, 80))
+    found = SubstringDeduplicator().find(documents(spark, texts))
+    assert set(found.select("doc_id", "source_doc_id", "n_words").collect()) == planted
+
+
 def test_short_passages_are_found_down_to_the_least_identity(spark):
     chance, texts, planted = random.Random(3), [], {}
     for n_words, percent, even, _ in product((50, 60, 75, 100), (80, 85, 90, 95), (True, False), range(10)):

@@ -168,7 +168,8 @@ def leak_free_features(
     The store and product means and the trend's origin come from the training split alone.
     """
     time = clock_time(panel.time)
-    training_hours = _one_row_per_hour(without_nan(splits.train.select(*panel.columns)), panel)
+    amounts = without_nan(splits.train.select(*panel.columns))
+    training_hours = over_series(amounts, lambda hours, _: hours, 0, panel, partial(_one_row_per_hour, panel=panel))
     series = checkpoint(
         training_hours.groupBy(*panel.keys).agg(
             F.sum(panel.target).alias("sales"), F.count(panel.target).alias("n"), F.min(time).alias("first")

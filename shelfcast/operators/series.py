@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfcast.columns import SALES, Panel
 from shelfcast.operators.lookup import LookupTable, lookup
 from shelfcast.operators.ordering import number_rows
-from shelfcast.session import group_rows, tasks_for
+from shelfcast.session import group_rows, tasks_for, window_tasks
+from shelfcast.sources.scratch import checkpoint
 
 
 def over_series(
@@ -25,19 +26,22 @@ def over_series(
 
     An ordinary series is one window partition. An overlong one is cut into blocks of consecutive
     rows, each led by a copy of the `lookback` rows before it, so the result is the same while no
-    task gets more than a block.
+    task gets more than a block. Tasks are sized by rows: series compress so well that a task sized by
+    shuffled bytes would have to sort many millions.
 
     `collapse` merges the rows of a series that share a time, before the window sees them. For
     ordinary series it runs within the window's own shuffle. `order` defaults to the panel's.
     """
     spark, keys, order = rows.sparkSession, list(panel.keys), order or panel.order
     block_rows = max(group_rows(spark), lookback)
-    lengths = rows.groupBy(*keys).agg(F.count("*").alias("_length"))
+    lengths = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_length")))
     overlong = LookupTable(lengths.where(F.col("_length") > block_rows), keys)
 
     def whole(series: DataFrame) -> DataFrame:
-        gathered = collapse(series.repartition(*keys)) if collapse else series
-        return step(gathered, Window.partitionBy(*keys).orderBy(*order))
+        n_rows = lengths.where(F.col("_length") <= block_rows).agg(F.sum("_length")).first()[0]
+        tasks = window_tasks(spark, n_rows or 0)
+        gathered = series.repartition(tasks, *keys) if tasks > 1 else series.repartition(*keys)
+        return step(collapse(gathered) if collapse else gathered, Window.partitionBy(*keys).orderBy(*order))
 
     def in_blocks(series: DataFrame) -> DataFrame:
         # Copies compress to nearly nothing, so tasks sized by bytes would gather them all again.

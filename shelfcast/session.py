@@ -1,4 +1,4 @@
-"""Spark session defaults, the library's two size limits, and side-by-side job submission."""
+"""Spark session defaults, the library's size limits, and side-by-side job submission."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 GROUP_ROWS = "spark.shelfcast.groupRows"
+TASK_ROWS = "spark.shelfcast.taskRows"
 BROADCAST_BYTES = "spark.shelfcast.broadcastBytes"
 _LONGEST_METHOD = "spark.sql.codegen.hugeMethodLimit"
 
@@ -33,6 +34,12 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return min(math.ceil(n_rows / group_rows(spark)), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def window_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks should sort so many rows: one if they are few, and else enough to fill whole waves of cores."""
+    tasks, cores = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS, "250000"))), spark.sparkContext.defaultParallelism
+    return cores * math.ceil(tasks / cores) if tasks > 1 else 1
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is sent to every executor in place of a shuffle."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))

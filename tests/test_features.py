@@ -5,7 +5,7 @@ import pytest
 from shelfcast.columns import STOCK, Panel
 from shelfcast.operators import features
 from shelfcast.sources.splits import Splits
-from tests.support import assert_same_rows, column, hourly, physical_plan, series_rows
+from tests.support import assert_same_rows, column, hourly, physical_plan, series_rows, session_settings
 
 AMOUNTS = [1.0, 2.0, 10.0, 4.0]
 
@@ -62,3 +62,16 @@ def test_the_time_and_target_columns_can_have_any_name(spark):
     other = features.light_features(renamed, panel=Panel(time="sold_at", target="units"))
     assert "units_lag_7" in other.columns
     assert_same_rows(other.toDF(*usual.columns), usual)
+
+
+def rows_of_busiest_task(spark, build):
+    train = hourly(spark, *(series_rows([1.0] * 10, store=store) for store in range(400)))
+    with session_settings(spark, {"spark.shelfcast.taskRows": "250"}):
+        featured = build(Splits(train, train.limit(0))).selectExpr("spark_partition_id() AS task")
+        sizes = column(featured.groupBy("task").count(), "count")
+    assert sum(sizes) == 4000
+    return max(sizes)
+
+
+def test_leak_free_features_take_more_tasks_for_more_rows(spark):
+    assert rows_of_busiest_task(spark, features.leak_free_features) <= 500

@@ -75,3 +75,7 @@ def rows_of_busiest_task(spark, build):
 
 def test_leak_free_features_take_more_tasks_for_more_rows(spark):
     assert rows_of_busiest_task(spark, features.leak_free_features) <= 500
+
+
+def test_next_hour_features_take_more_tasks_for_more_rows(spark):
+    assert rows_of_busiest_task(spark, lambda splits: features.next_hour_features(splits).train) <= 500

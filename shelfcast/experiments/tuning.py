@@ -26,6 +26,7 @@ from shelfcast.experiments.store import RunStore, new_run_name
 from shelfcast.functions.calendar import clock_literal, clock_time
 from shelfcast.functions.values import double_sql, quoted
 from shelfcast.models import LinearForecaster, TrainingSet
+from shelfcast.models.linear import solve_penalised
 from shelfcast.models.preprocessing import Preprocessor, feature_columns
 from shelfcast.operators.features import next_hour_features
 from shelfcast.session import run_together
@@ -116,7 +117,7 @@ def _score_fold(
     errors = []
     for model in models:
         pull = correlations[:-1, -1] * train.target_deviation
-        weights = _solve(correlations[:-1, :-1], pull, *model.penalties(n_train))
+        weights = solve_penalised(correlations[:-1, :-1], pull, *model.penalties(n_train), _MOST_SWEEPS)
         terms = [f"{double_sql(weight)} * {quoted(name + '_scaled')}" for name, weight in zip(names, weights)]
         forecast = F.greatest(F.expr(" + ".join([double_sql(train.target_mean), *terms])), F.lit(0.0))
         errors.append(F.avg(F.abs(forecast - F.col(panel.target))))
@@ -124,22 +125,6 @@ def _score_fold(
     return _Fold(n_train, n_validation, validation.agg(*errors).first())
 
 
-def _solve(gram: np.ndarray, pull: np.ndarray, absolute: float, squared: float) -> np.ndarray:
-    """The w that minimises w'(gram)w / 2 - pull'w + absolute |w| + squared w'w / 2, by coordinate descent."""
-    gram = gram + squared * np.eye(len(pull))
-    if not absolute or not len(pull):
-        return np.linalg.lstsq(gram, pull, rcond=None)[0]
-    weights = np.zeros(len(pull))
-    for _ in range(_MOST_SWEEPS):
-        before = weights.copy()
-        for index, row in enumerate(gram):
-            free = pull[index] - row @ weights + row[index] * weights[index]
-            weights[index] = (free - min(max(free, -absolute), absolute)) / row[index]
-        if np.abs(weights - before).max() <= 1e-12 * np.abs(weights).max():
-            break
-    return weights
-
-
 def _refit_and_save(
     model: LinearForecaster, train: TrainingSet, setup: Setup, output_dir: str, validated: dict
 ) -> None:

@@ -1,21 +1,22 @@
 """Linear demand models: least squares, ridge, lasso and elastic net.
 
-MLlib's normal-equation solver sums the features' cross-products in one distributed pass and solves
-from those, so fitting takes no further pass however many iterations the penalty needs.
+The features' cross-products are summed in one distributed pass. The coefficients and the training R²
+follow from those, so fitting takes no further pass however many iterations the penalty needs.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.values import double_sql
+from shelfcast.functions.values import double_sql, quoted
 from shelfcast.models.base import GlobalForecaster, TrainingSet
+from shelfcast.operators.moments import means_and_covariances
 from shelfcast.sources import files
 
 _PREPROCESSING = {"fill_missing": True, "scaling": "standard"}
@@ -77,26 +78,27 @@ class LinearForecaster(GlobalForecaster):
         """`train_r2` is that of the unfloored fit, and None for a constant target."""
         target, deviation = self.panel.target, train.target_deviation
         self._weights, self._intercept = dict.fromkeys(self.preprocessor.names, 0.0), train.target_mean
-        varying = [feature.name for feature in self.preprocessor.features if not feature.is_constant]
+        varying = [feature for feature in self.preprocessor.features if not feature.is_constant]
         if not varying or deviation == 0:
             return {"train_r2": 0.0 if deviation else None}
-        vector = array_to_vector(self.preprocessor.input_array(train.rows, varying))
-        features = vector.alias("features", metadata={"ml_attr": {"num_attrs": len(varying)}})
+        if not math.isfinite(deviation):
+            raise ValueError("A training target is infinite")
+        inputs = self.preprocessor.inputs_sql(train.rows)
+        columns = [*(inputs[feature.name] for feature in varying), f"double({quoted(target)})"]
+        values = train.rows.selectExpr(f"array({', '.join(columns)}) AS x")
+        typical = [(feature.if_missing - feature.center) / feature.scale for feature in varying]
+        means, covariances = means_and_covariances(values, [*typical, train.target_mean])
+
+        # Solving for standardised inputs keeps features of very different sizes well conditioned.
+        variances = covariances.diagonal()[:-1]
+        spreads = np.sqrt(np.where(variances > 0, variances, 1.0))
+        gram, pull = covariances[:-1, :-1] / np.outer(spreads, spreads), covariances[:-1, -1] / spreads
         absolute, squared = self.penalties(train.n_rows)
-        # MLlib solves for a standardised target, which divides the squared penalty by its deviation.
-        strength = absolute + squared * deviation
-        solver = LinearRegression(
-            solver="normal",
-            regParam=strength,
-            elasticNetParam=absolute / strength if strength else 0.0,
-            standardization=self.name == "linear",
-            maxIter=self.settings.get("max_iter", 1000),
-            tol=1e-12,
-        )
-        fitted = solver.fit(train.rows.select(F.col(target).alias("label"), features))
-        self._weights.update(zip(varying, fitted.coefficients.toArray().tolist()))
-        self._intercept = fitted.intercept
-        return {"train_r2": fitted.summary.r2}
+        units = 1.0 if self.name == "linear" else spreads
+        solved = solve_penalised(gram, pull, absolute / units, squared / units**2, self.settings.get("max_iter", 0))
+        self._weights.update(zip((feature.name for feature in varying), (solved / spreads).tolist()))
+        self._intercept = float(means[-1] - means[:-1] @ (solved / spreads))
+        return {"train_r2": min(float(solved @ (2 * pull - gram @ solved) / covariances[-1, -1]), 1.0)}
 
     def _score(self, rows: DataFrame, column: str) -> DataFrame:
         inputs = self.preprocessor.inputs_sql(rows)
@@ -111,3 +113,24 @@ class LinearForecaster(GlobalForecaster):
         super()._load_state(path)
         saved = files.read_json(self._spark, f"{path}/linear.json")
         self._weights, self._intercept = saved["weights"], saved["intercept"]
+
+
+def solve_penalised(
+    gram: np.ndarray, pull: np.ndarray, absolute: float | np.ndarray, squared: float | np.ndarray, most_sweeps: int
+) -> np.ndarray:
+    """The w that minimises w'(gram)w / 2 - pull'w + absolute |w| + squared w'w / 2, by coordinate descent.
+
+    Either penalty is one number, or one for each weight.
+    """
+    gram, bounds = gram + squared * np.eye(len(pull)), np.broadcast_to(absolute, len(pull))
+    if not bounds.any():
+        return np.linalg.lstsq(gram, pull, rcond=None)[0]
+    weights = np.zeros(len(pull))
+    for _ in range(most_sweeps):
+        before = weights.copy()
+        for index, (row, bound) in enumerate(zip(gram, bounds)):
+            free = pull[index] - row @ weights + row[index] * weights[index]
+            weights[index] = (free - math.copysign(bound, free)) / row[index] if abs(free) > bound else 0.0
+        if np.abs(weights - before).max() <= 1e-12 * np.abs(weights).max():
+            break
+    return weights

@@ -9,12 +9,16 @@ collected, and since each split fixes 12 more bits of a double, a handful of sca
 from __future__ import annotations
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, fields
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.values import array_literal, double_sql, quoted
@@ -23,6 +27,12 @@ _BINS_PER_DOUBLING = 64
 _SPLIT_INTO = 4096
 # Larger than the size of any double's base-2 logarithm.
 _EXPONENT_RANGE = 1100
+# Beyond this many columns, a row for every value costs far more than handing the batches to NumPy.
+_STACKED_COLUMNS = 16
+_BATCHES_TOGETHER = 2
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @dataclass(frozen=True)
@@ -67,6 +77,8 @@ class Histogram:
 
 def histograms(values: DataFrame) -> dict[str, Histogram]:
     """The first scan. Every column of `values` is a double, with null rather than NaN for missing."""
+    if len(values.columns) > _STACKED_COLUMNS:
+        return dict(zip(values.columns, _count_bins_by_batch(values)))
     value = F.col("value")
     magnitude = F.least(F.log2(F.abs(value)), F.lit(_EXPONENT_RANGE)) + _EXPONENT_RANGE
     bin_of = F.when(value == 0, 0).otherwise(F.floor(F.signum(value) * magnitude * _BINS_PER_DOUBLING))
@@ -139,11 +151,59 @@ def _count_bins(values: DataFrame, members: Sequence[str], bin_of: Column) -> li
         stacked.where(F.col("value").isNotNull())
         .groupBy("index", bin_of.alias("bin"))
         .agg(*(aggregate("value").alias(name) for name, aggregate in statistics.items()))
-        .toArrow()
-        .sort_by([("index", "ascending"), ("bin", "ascending")])
     )
-    edges = np.searchsorted(bins["index"].to_numpy(), np.arange(len(members) + 1))
-    arrays = {name: bins[name].to_numpy() for name in statistics}
+    return _collect_bins(bins, len(members))
+
+
+def _count_bins_by_batch(values: DataFrame) -> list[Histogram]:
+    """The first scan of a wide table. Each task counts its own bins, and Spark merges those."""
+    schema = "index bigint, bin double, counts bigint, lows double, highs double, means double, variances double"
+    parts = values.select(F.array(*map(quoted, values.columns)).alias("x")).mapInArrow(_task_bins, schema)
+    whole = Window.partitionBy("index", "bin")
+    mean = F.sum(F.col("counts") * F.col("means")).over(whole) / F.sum("counts").over(whole)
+    bins = parts.withColumn("mean", mean).groupBy("index", "bin")
+    merged = bins.agg(
+        F.sum("counts").alias("counts"),
+        F.min("lows").alias("lows"),
+        F.max("highs").alias("highs"),
+        F.min("mean").alias("means"),
+        F.expr("sum(counts * (variances + pow(means - mean, 2))) / sum(counts)").alias("variances"),
+    )
+    return _collect_bins(merged, len(values.columns))
+
+
+def _task_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    found = defaultdict(lambda: np.empty((6, 0)))
+    while block := list(islice(batches, _BATCHES_TOGETHER)):
+        rows = pa.concat_arrays([batch.column(0) for batch in block])
+        for index, column in enumerate(rows.flatten().to_numpy(zero_copy_only=False).reshape(len(rows), -1).T.copy()):
+            value, count = np.unique(column[~np.isnan(column)], return_counts=True)
+            magnitude = np.log2(np.where(value == 0, 1.0, np.abs(value))).clip(max=_EXPONENT_RANGE) + _EXPONENT_RANGE
+            bin_of = np.floor(np.sign(value) * magnitude * _BINS_PER_DOUBLING)
+            added = _merge_bins(np.array([bin_of, count, value, value, value, np.zeros(len(value))]))
+            both = np.concatenate([found[index], added], axis=1)
+            found[index] = _merge_bins(both.take(np.argsort(both[0], kind="stable"), axis=1))
+    names = ["index", "bin", "counts", "lows", "highs", "means", "variances"]
+    for index, (bins, counts, *others) in found.items():
+        yield pa.record_batch([np.full(len(bins), index), bins, counts.astype(np.int64), *others], names=names)
+
+
+def _merge_bins(parts: np.ndarray) -> np.ndarray:
+    """Merge parts that are sorted by bin. Each is a column: bin, count, low, high, mean and variance."""
+    bins, counts, lows, highs, means, variances = parts
+    starts = np.flatnonzero(np.diff(bins, prepend=-np.inf))
+    count = np.add.reduceat(counts, starts)
+    low, high = np.minimum.reduceat(lows, starts), np.maximum.reduceat(highs, starts)
+    mean = np.add.reduceat(counts * means, starts) / count
+    offsets = means - np.repeat(mean, np.diff(starts, append=len(bins)))
+    variance = np.add.reduceat(counts * (variances + offsets**2), starts) / count
+    return np.array([bins[starts], count, low, high, mean, variance])
+
+
+def _collect_bins(counted: DataFrame, n_columns: int) -> list[Histogram]:
+    bins = counted.toArrow().sort_by([("index", "ascending"), ("bin", "ascending")])
+    edges = np.searchsorted(bins["index"].to_numpy(), np.arange(n_columns + 1))
+    arrays = {field.name: bins[field.name].to_numpy() for field in fields(Histogram)}
     return [
         Histogram(**{name: array[start:end] for name, array in arrays.items()})
         for start, end in zip(edges, edges[1:])

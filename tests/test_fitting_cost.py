@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 
 from shelfcast.models import LinearForecaster, TrainingSet
+from shelfcast.operators.quantiles import histograms, values_at_ranks
+from tests.support import physical_plan, session_settings
 
 
 def passes_of_a_fit(spark, name):
@@ -27,6 +29,22 @@ def passes_of_a_fit(spark, name):
     return passes
 
 
-@pytest.mark.parametrize("name", ["ridge"])
+@pytest.mark.parametrize("name", ["ridge", "elasticnet"])
 def test_a_fit_and_its_r2_take_one_pass(spark, name):
     assert passes_of_a_fit(spark, name) == 1
+
+
+def test_a_wide_table_is_summarised_exactly_without_a_row_for_each_value(spark, monkeypatch):
+    special = ["double(NULL)", "0.1D", "1e9 + id % 3", "IF(id % 4 = 0, double(id), NULL)", "double(id % 3 - 1)"]
+    columns = [*special, *(f"hash(id, {n}) / 1e{n}" for n in range(15))]
+    values = spark.range(3000, numPartitions=3).selectExpr(*(f"{sql} AS c{n}" for n, sql in enumerate(columns)))
+    expected, collect, plans = values.toPandas().drop(columns="c0"), type(values).toArrow, []
+    monkeypatch.setattr(type(values), "toArrow", lambda rows: plans.append(physical_plan(rows)) or collect(rows))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}):
+        scan = histograms(values)
+    assert len(plans) == 1 and "Generate" not in plans[0]
+    assert scan["c0"].count == 0 and scan["c1"].is_constant
+    found = values_at_ranks(values, scan, dict.fromkeys(expected, [333]))
+    for name, column in expected.items():
+        assert (scan[name].count, found[name][333]) == (column.count(), column.sort_values().iloc[333])
+        assert (scan[name].mean, scan[name].variance) == pytest.approx((column.mean(), column.var(ddof=0)))

@@ -1,10 +1,13 @@
 """What the steps of a linear fit may cost, counted in passes, rows and bytes."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from shelfcast.models import LinearForecaster, TrainingSet
+from shelfcast.operators import rolling
 from shelfcast.operators.quantiles import histograms, values_at_ranks
 from tests.support import physical_plan, session_settings
 
@@ -29,7 +32,7 @@ def passes_of_a_fit(spark, name):
     return passes
 
 
-@pytest.mark.parametrize("name", ["ridge", "elasticnet"])
+@pytest.mark.parametrize("name", ["ridge", "elasticnet", "linear"])
 def test_a_fit_and_its_r2_take_one_pass(spark, name):
     assert passes_of_a_fit(spark, name) == 1
 
@@ -48,3 +51,15 @@ def test_a_wide_table_is_summarised_exactly_without_a_row_for_each_value(spark,
     for name, column in expected.items():
         assert (scan[name].count, found[name][333]) == (column.count(), column.sort_values().iloc[333])
         assert (scan[name].mean, scan[name].variance) == pytest.approx((column.mean(), column.var(ddof=0)))
+
+
+def test_the_weekly_frames_of_a_batch_are_never_laid_out_all_at_once():
+    amounts = pd.Series(np.random.default_rng(0).random(10_000))
+    values = np.r_[np.full(167, np.nan), amounts]
+    tracemalloc.start()
+    found = rolling._batch_statistics(values, np.arange(1, 10_001), 168, rolling.STATISTICS)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 10_000 * 168 * 8 / 3
+    for name in rolling.STATISTICS:
+        np.testing.assert_allclose(found[name], amounts.rolling(168, min_periods=1).agg(name).fillna(0))

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from shelfcast.models import LinearForecaster, TrainingSet
+from shelfcast.models.preprocessing import Preprocessor
 from shelfcast.operators import rolling
 from shelfcast.operators.quantiles import histograms, values_at_ranks
 from tests.support import physical_plan, session_settings
@@ -32,7 +33,7 @@ def passes_of_a_fit(spark, name):
     return passes
 
 
-@pytest.mark.parametrize("name", ["ridge", "elasticnet", "linear"])
+@pytest.mark.parametrize("name", ["ridge", "elasticnet", "linear", "lasso"])
 def test_a_fit_and_its_r2_take_one_pass(spark, name):
     assert passes_of_a_fit(spark, name) == 1
 
@@ -63,3 +64,10 @@ def test_the_weekly_frames_of_a_batch_are_never_laid_out_all_at_once():
     assert peak < 10_000 * 168 * 8 / 3
     for name in rolling.STATISTICS:
         np.testing.assert_allclose(found[name], amounts.rolling(168, min_periods=1).agg(name).fillna(0))
+
+
+def test_the_scans_for_medians_run_as_code_that_the_jvm_compiles(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    spark.conf.unset(limit)
+    Preprocessor.fit(spark.range(3), ["id"])
+    assert spark.conf.get(limit) == "8000"

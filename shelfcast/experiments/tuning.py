@@ -14,8 +14,6 @@ from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +27,7 @@ from shelfcast.models import LinearForecaster, TrainingSet
 from shelfcast.models.linear import solve_penalised
 from shelfcast.models.preprocessing import Preprocessor, feature_columns
 from shelfcast.operators.features import next_hour_features
+from shelfcast.operators.moments import means_and_covariances
 from shelfcast.session import run_together
 from shelfcast.sources.schemas import DOUBLE, INT, LONG, TEXT, struct_of
 from shelfcast.sources.scratch import materialize
@@ -108,16 +107,18 @@ def _score_fold(
     train = TrainingSet(rows.where(F.col("_period") < fold).drop("_period"), panel)
     preprocessor = Preprocessor.fit(train.rows, feature_columns(train.rows, panel))
     names = [feature.name for feature in preprocessor.features if train.target_deviation and not feature.is_constant]
-    correlations = np.ones((1, 1))
+    covariances = np.ones((1, 1))
     if names:
         columns = F.array_append(preprocessor.input_array(train.rows, names), F.col(panel.target).cast("double"))
-        vectors = train.rows.select(array_to_vector(columns).alias("x"))
-        correlations = Correlation.corr(vectors, "x").first()[0].toArray()
+        values = train.rows.select(columns.alias("x"))
+        _, covariances = means_and_covariances(values, [0.0] * len(names) + [train.target_mean])
+    variances = covariances.diagonal()[:-1]
+    spreads = np.sqrt(np.where(variances > 0, variances, 1.0))
+    correlations, pull = covariances[:-1, :-1] / np.outer(spreads, spreads), covariances[:-1, -1] / spreads
 
     errors = []
     for model in models:
-        pull = correlations[:-1, -1] * train.target_deviation
-        weights = solve_penalised(correlations[:-1, :-1], pull, *model.penalties(n_train), _MOST_SWEEPS)
+        weights = solve_penalised(correlations, pull, *model.penalties(n_train), _MOST_SWEEPS)
         terms = [f"{double_sql(weight)} * {quoted(name + '_scaled')}" for name, weight in zip(names, weights)]
         forecast = F.greatest(F.expr(" + ".join([double_sql(train.target_mean), *terms])), F.lit(0.0))
         errors.append(F.avg(F.abs(forecast - F.col(panel.target))))

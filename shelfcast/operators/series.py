@@ -45,7 +45,8 @@ def over_series(
 
     def in_blocks(series: DataFrame) -> DataFrame:
         # Copies compress to nearly nothing, so tasks sized by bytes would gather them all again.
-        tasks = tasks_for(spark, overlong.frame.agg(F.sum("_length")).first()[0])
+        n_rows = overlong.frame.agg(F.sum("_length")).first()[0]
+        tasks = max(tasks_for(spark, n_rows), window_tasks(spark, n_rows))
         numbered = number_rows(collapse(series) if collapse else series, [*keys, *order], "_position", tasks)
         blocks = _overlapping_blocks(numbered, block_rows, lookback).repartition(tasks, *keys, "_block")
         stepped = step(blocks, Window.partitionBy(*keys, "_block").orderBy("_position"))

@@ -79,3 +79,12 @@ def test_leak_free_features_take_more_tasks_for_more_rows(spark):
 
 def test_next_hour_features_take_more_tasks_for_more_rows(spark):
     assert rows_of_busiest_task(spark, lambda splits: features.next_hour_features(splits).train) <= 500
+
+
+def test_overlong_series_take_more_tasks_than_a_shuffle_has_partitions(spark):
+    train = hourly(spark, series_rows([1.0] * 4000))
+    limits = {"spark.shelfcast.taskRows": "250", "spark.shelfcast.groupRows": "20", "spark.sql.shuffle.partitions": "2"}
+    with session_settings(spark, limits):
+        featured = features.next_hour_features(Splits(train, train.limit(0)), lags=[1], windows=[2]).train
+        sizes = column(featured.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(sizes) == 4000 and max(sizes) <= 600

@@ -3,13 +3,15 @@
 import random
 from itertools import pairwise, product
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfcast.llm import jobs
+from shelfcast.llm import jobs, substrings
 from shelfcast.llm.chaining import collinear_chains
 from shelfcast.llm.documents import KEY, keyed
+from shelfcast.llm.sorting import sort_order
 from shelfcast.llm.substrings import SubstringDeduplicator
 from tests.llm.corpus import as_data_folder, documents, edited, odd_documents, odd_rows, prose
 from tests.support import shuffle_bytes
@@ -152,3 +154,20 @@ def test_removal_from_odd_rows_and_no_rows(spark):
     expected = {row[:2] for row in odd_rows("😀 ()")} - {(None, "😀 ()")} | {(None, marked)}
     assert cleaned.dtypes == docs.dtypes and set(cleaned.select("doc_id", "text").collect()) == expected
     assert SubstringDeduplicator().remove(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2, 1024, 5000])
+def test_packed_keys_sort_as_their_columns_do_whatever_their_range(n_rows):
+    chance = np.random.default_rng(0)
+    choices = [[0, 1], [-(2**63), -1, 0, 2**63 - 1], [7], chance.integers(-(2**62), 2**62, 9), range(-20, 20)]
+    columns = [chance.choice(np.array(values, np.int64), n_rows) for values in choices]
+    np.testing.assert_array_equal(sort_order(*columns), np.lexsort(columns[::-1]))
+
+
+def test_matches_that_can_give_no_passage_are_not_chained(monkeypatch):
+    chained = []
+    monkeypatch.setattr(substrings, "collinear_chains", lambda anchors, _: chained.append(anchors) or [anchors])
+    # Document 9 repeats itself, shares two distant phrases with document 1, and two close ones with document 2.
+    matches = [(10, 1, 10), (100, 2, 30), (110, 2, 40), (200, 9, 20), (210, 9, 30), (500, 1, 70)]
+    SubstringDeduplicator()._chain_chunk(np.array([(1, 9, 0, x, 1, source, 0, y) for x, source, y in matches]).T)
+    assert chained == [[(100, 30), (110, 40)]]
